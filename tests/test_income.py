@@ -1,0 +1,9 @@
+from accrual.plans import income
+from accrual.plans.sql import statements
+from tests.oracle import assert_same
+
+
+def test_income_report_matches_sql(spark, small, medium):
+    sql = statements()["income_report"]
+    for folder in (small, medium):
+        assert assert_same(income.income_report(spark, folder), folder, sql) > 0
