@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
 # partition coalescing, skew-join splitting, broadcast conversion by measured
@@ -56,3 +56,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the working root for one run's outputs."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+
+    Used for an intermediate result that several outputs read (the checked
+    intake elements, a posting run's outcomes): they then read the stored rows
+    instead of recomputing them, and a lost executor recomputes nothing
+    upstream of the checkpoint.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
