@@ -5,39 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Route groups with their path prefix, window length and request limit.
-ROUTE_LIMITS = [
-    ("webhook", "/api/webhook", "1 minute", 200),
-    ("auth", "/api/auth", "15 minutes", 20),
-]
-
-
-def _windowed(log: DataFrame) -> DataFrame:
-    """Each line of a limited route group with its clock-aligned window."""
-    parts = []
-    for group, prefix, length, limit in ROUTE_LIMITS:
-        parts.append(
-            log.where(F.col("route").startswith(prefix)).select(
-                "client", F.lit(group).alias("route_group"),
-                F.window("ts", length).alias("w"), F.lit(limit).alias("limit")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+# Route groups: path prefix, window length in seconds and request limit.
+ROUTE_LIMITS = {
+    "webhook": ("/api/webhook", 60, 200),
+    "auth": ("/api/auth", 900, 20),
+}
+
+
+def _group(route: F.Column) -> F.Column:
+    out = None
+    for name, (prefix, _, _) in ROUTE_LIMITS.items():
+        out = (F.when(route.startswith(prefix), F.lit(name)) if out is None
+               else out.when(route.startswith(prefix), F.lit(name)))
+    return out
+
+
+def _by_group(group: F.Column, index: int) -> F.Column:
+    out = None
+    for name, spec in ROUTE_LIMITS.items():
+        out = (F.when(group == name, F.lit(spec[index])) if out is None
+               else out.when(group == name, F.lit(spec[index])))
     return out
 
 
 def window_counts(log: DataFrame) -> DataFrame:
-    """Requests per client, route group and tumbling window; exact repeats once."""
-    distinct_lines = log.dropDuplicates()
-    return _windowed(distinct_lines).groupBy("client", "route_group", "w", "limit").agg(
-        F.count(F.lit(1)).alias("request_count"))
+    """Requests per client, route group and tumbling window; exact repeats once.
+
+    Windows are aligned to the UTC clock from midnight (epoch multiples of
+    their length). One projection assigns group and window to every line, so
+    the same plan serves batch and streaming input.
+    """
+    lines = log.dropDuplicates()
+    group = _group(F.col("route"))
+    seconds = _by_group(F.col("route_group"), 1)
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / seconds) * seconds)
+    tagged = lines.select("client", "ts", group.alias("route_group")).where(
+        F.col("route_group").isNotNull())
+    tagged = tagged.select("client", "route_group", start.alias("window_start"),
+                           seconds.alias("_seconds"))
+    return tagged.groupBy("client", "route_group", "window_start").agg(
+        F.count(F.lit(1)).alias("request_count")).select(
+        "client", "route_group", "window_start",
+        F.timestamp_add("SECOND", _by_group(F.col("route_group"), 1), F.col("window_start"))
+        .alias("window_end"),
+        "request_count", _by_group(F.col("route_group"), 2).cast("int").alias("limit"))
 
 
 def breaches(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("request_count") > F.col("limit")).select(
-        "client", "route_group", F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"), "request_count",
-        F.col("limit").cast("int").alias("limit"))
+        "client", "route_group", "window_start", "window_end", "request_count", "limit")
 
 
 def rate_limit_breaches(log: DataFrame) -> DataFrame:

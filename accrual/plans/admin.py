@@ -103,3 +103,44 @@ def append_audit(spark: SparkSession, folder: str, location: str | None = None,
     location = location or os.path.join(fresh_folder(spark, "audit"), "audit_logs")
     append_audit_events(trail, trail, location, run_id)
     return read_runs(spark, location).where(F.col("run_id") == run_id).drop("run_id")
+
+
+def audit_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Events of one run of every job over the stored tables, in stored form.
+
+    Intake (TRANSACTION_RECEIVED), posting of pending rows and the retry sweep
+    (RETRY_TRIGGERED, LEDGER_POST_SUCCESS, LEDGER_POST_FAILED), nightly
+    recognition (INCOME_RECOGNIZED), mapping edits (MAPPING_CREATED,
+    MAPPING_UPDATED) and sign-ins (USER_LOGIN, USER_LOGIN_FAILED). Ids follow
+    the stored trail's largest id.
+    """
+    import datetime as dt
+
+    from accrual.operators import intake as intake_ops
+    from accrual.operators import posting, revenue
+    from accrual.plans.intake import checked
+
+    as_of = as_of or dt.datetime(2026, 6, 15)
+    txns = read_table(spark, folder, "billing_txns")
+    mapping_table = read_table(spark, folder, "registrar_mappings")
+    errors = read_table(spark, folder, "ledger_errors")
+    edits = read_table(spark, folder, "mapping_edits")
+    new_rows = intake_ops.new_transactions(intake_ops.dedup(checked(spark, folder), txns))
+    pending_judged = posting.attempt(posting.pending(txns), mapping_table, errors)
+    queued = posting.retry_queue(txns)
+    retry_judged = posting.attempt(queued, mapping_table, errors)
+    _, recognized = revenue.recognize_due(read_table(spark, folder, "revenue_schedules"), as_of)
+    created = mappings.create_mappings(edits, mapping_table)
+    current = mappings.replay_edits(edits, mapping_table)
+    events = audit.union_events(
+        audit.received_events(new_rows),
+        audit.posting_events(pending_judged, posting.attempt_states(pending_judged, as_of), as_of),
+        audit.retry_events(queued, as_of),
+        audit.posting_events(retry_judged, posting.attempt_states(retry_judged, as_of), as_of),
+        audit.recognition_events(recognized, as_of),
+        audit.mapping_created_events(created, edits),
+        audit.mapping_updated_events(edits, current.select("id")),
+        logins.login_events(_classified(spark, folder)).drop("attempt_id"),
+    )
+    trail = read_table(spark, folder, "audit_logs")
+    return audit.with_new_ids(audit.stored_form(events), next_audit_id(trail))
