@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrual.operators import audit, limits, logins, mappings
+from accrual.schemas import TABLES
 from accrual.session import fresh_folder
 from accrual.sources.sinks import read_runs, write_run
 from accrual.sources.tables import read_table
@@ -102,7 +103,8 @@ def append_audit(spark: SparkSession, folder: str, location: str | None = None,
     trail = read_table(spark, folder, "audit_logs")
     location = location or os.path.join(fresh_folder(spark, "audit"), "audit_logs")
     append_audit_events(trail, trail, location, run_id)
-    return read_runs(spark, location).where(F.col("run_id") == run_id).drop("run_id")
+    return read_runs(spark, location, schema=TABLES["audit_logs"]).where(
+        F.col("run_id") == run_id).drop("run_id")
 
 
 def audit_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

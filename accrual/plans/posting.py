@@ -90,8 +90,8 @@ def write_ledger_documents(judged: DataFrame, location: str, run_id: int) -> Non
     write_run(posting.ledger_documents(judged), location, run_id)
 
 
-def read_ledger_documents(spark: SparkSession, location: str) -> DataFrame:
-    docs = read_runs(spark, location)
+def read_ledger_documents(spark: SparkSession, location: str, schema=None) -> DataFrame:
+    docs = read_runs(spark, location, schema=schema)
     return docs.select(
         F.col("header.ledger_id").alias("ledger_id"),
         F.col("header.ledger_id").cast("string").alias("ledger_ref"),
@@ -105,5 +105,6 @@ def write_ledger(spark: SparkSession, folder: str, location: str | None = None,
                  run_id: int = 1) -> DataFrame:
     """Write the documents of the pending transactions that post, then read them back."""
     location = location or os.path.join(fresh_folder(spark, "ledger"), "ledger_documents")
-    write_ledger_documents(judged_pending(spark, folder), location, run_id)
-    return read_ledger_documents(spark, location)
+    judged = judged_pending(spark, folder)
+    write_ledger_documents(judged, location, run_id)
+    return read_ledger_documents(spark, location, posting.ledger_documents(judged).schema)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_run(df: DataFrame, location: str, run_id: int) -> None:
@@ -22,13 +23,18 @@ def write_run(df: DataFrame, location: str, run_id: int) -> None:
      .partitionBy("run_id").parquet(location))
 
 
-def read_runs(spark: SparkSession, location: str, before: int | None = None) -> DataFrame:
+def read_runs(spark: SparkSession, location: str, before: int | None = None,
+              schema: T.StructType | None = None) -> DataFrame:
     """All rows written so far, or those of runs before ``before``.
 
     The run filter is on the partition column, so earlier runs are selected
-    by partition pruning without opening later files.
+    by partition pruning without opening later files. With ``schema`` (the
+    written columns), a table whose runs wrote no rows reads as empty.
     """
-    df = spark.read.parquet(location)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields)).add("run_id", T.LongType()))
+    df = reader.parquet(location)
     if before is not None:
         df = df.where(F.col("run_id") < before)
     return df

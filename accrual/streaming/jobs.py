@@ -7,16 +7,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accrual.operators import feeds, limits, posting
 from accrual.plans import jobs
-from accrual.schemas import MAX_ATTEMPTS
+from accrual.schemas import MAX_ATTEMPTS, TABLES
 from accrual.session import fresh_folder
 from accrual.sources.sinks import latest_by_key, read_runs, write_run
 from accrual.sources.tables import read_table, stream_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 15)
 
+STATE_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("sync_status", T.StringType()),
+    T.StructField("retry_count", T.IntegerType()), T.StructField("ledger_ref", T.StringType()),
+    T.StructField("posted_at", T.TimestampNTZType()), T.StructField("last_error", T.StringType()),
+    T.StructField("updated_at", T.TimestampNTZType())])
+WINDOW_COUNT_SCHEMA = T.StructType([
+    T.StructField("client", T.StringType()), T.StructField("route_group", T.StringType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("request_count", T.LongType()), T.StructField("limit", T.IntegerType())])
+
 
 def _run(query, timeout_seconds: int | None = None) -> None:
     """Wait for an ``availableNow`` query to consume what has landed."""
@@ -52,7 +63,8 @@ def stream_ingest_topups(spark: SparkSession, folder: str, out: str | None = Non
     root = fresh_folder(spark, "stream-intake")
     out = out or os.path.join(root, "out")
     _run(start_intake_stream(spark, folder, out, os.path.join(root, "checkpoint")))
-    return read_runs(spark, jobs.table(out, "billing_txns")).select(
+    return read_runs(spark, jobs.table(out, "billing_txns"),
+                     schema=TABLES["billing_txns"]).select(
         "id", "source_ref", "registrar_id", "amount", "vat_amount", "amount_excl_vat",
         "top_up_date", "registration_years", "sync_status", "created_at")
 
@@ -82,7 +94,8 @@ def stream_post_transactions(spark: SparkSession, folder: str, out: str | None =
     root = fresh_folder(spark, "stream-posting")
     out = out or os.path.join(root, "out")
     _run(start_posting_stream(spark, folder, out, os.path.join(root, "checkpoint")))
-    return read_runs(spark, jobs.table(out, "transaction_states")).select(*posting.STATE_COLUMNS)
+    return read_runs(spark, jobs.table(out, "transaction_states"),
+                     schema=STATE_SCHEMA).select(*posting.STATE_COLUMNS)
 
 
 def _stream_window_counts(spark: SparkSession, folder: str, max_files_per_trigger=None) -> DataFrame:
@@ -112,7 +125,7 @@ def stream_rate_limit_breaches(spark: SparkSession, folder: str, out: str | None
     root = fresh_folder(spark, "stream-limits")
     out = out or os.path.join(root, "window_counts")
     _run(start_rate_limit_stream(spark, folder, out, os.path.join(root, "checkpoint")))
-    latest = read_runs(spark, out).withColumn(
+    latest = read_runs(spark, out, schema=WINDOW_COUNT_SCHEMA).withColumn(
         "_key", F.struct("client", "route_group", "window_start"))
     return limits.breaches(latest_by_key(latest.drop("client", "route_group", "window_start"),
                                          "_key").select("_key.*", "window_end", "request_count",
@@ -144,6 +157,8 @@ def stream_transaction_stats(spark: SparkSession, folder: str, out: str | None =
     root = fresh_folder(spark, "stream-stats")
     out = out or os.path.join(root, "stats")
     _run(start_stats_stream(spark, folder, out, os.path.join(root, "checkpoint")))
-    runs = read_runs(spark, out)
+    schema = feeds.transaction_stats(read_table(spark, folder, "billing_txns"),
+                                     dt.date(2026, 3, 31)).schema
+    runs = read_runs(spark, out, schema=schema)
     last = runs.agg(F.max("run_id").alias("run_id"))
     return runs.join(last, "run_id").select(*STREAM_STATS_COLUMNS)
