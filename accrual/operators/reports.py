@@ -58,7 +58,15 @@ def income_report(schedules: DataFrame, year: int | None = None,
     totals of earlier months of the year come from a per-month table (one row
     per month) that is joined back.
     """
-    periods = income_by_period(schedules, year, registrar_id)
+    return running_ytd(income_by_period(schedules, year, registrar_id))
+
+
+def running_ytd(periods: DataFrame) -> DataFrame:
+    """Add ``cumulative_ytd`` to rows of ``income_by_period``.
+
+    Reads ``periods`` twice (rows and per-month totals), so callers pass a
+    materialized aggregate when the schedules should be scanned only once.
+    """
     in_month = (Window.partitionBy("year", "month")
                 .orderBy(F.col("registrar_id").asc_nulls_first(),
                          F.col("package_name").asc_nulls_first())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrual.operators import reports, revenue
+from accrual.session import materialize
 from accrual.sources.tables import read_table
 
 # Date used by the schedule queries when no run date is given.
@@ -29,8 +30,14 @@ def income_by_period(spark: SparkSession, folder: str, year: int | None = None,
 
 def income_report(spark: SparkSession, folder: str, year: int | None = None,
                   registrar_id: str | None = None) -> DataFrame:
-    """The monthly income report with a year-to-date running total."""
-    return reports.income_report(_schedules(spark, folder), year, registrar_id)
+    """The monthly income report with a year-to-date running total.
+
+    The per-period aggregate is computed once into the checkpoint folder, so
+    the schedules are scanned once; the running total then works on the
+    aggregate, whose size is bounded by months x registrars x packages.
+    """
+    periods = reports.income_by_period(_schedules(spark, folder), year, registrar_id)
+    return reports.running_ytd(materialize(periods))
 
 
 def income_by_registrar(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:

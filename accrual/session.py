@@ -58,13 +58,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute a DataFrame once into the shared checkpoint folder and read it back.
 
     Used for an intermediate result that several outputs read (the checked
-    intake elements, a posting run's outcomes): they then read the stored rows
-    instead of recomputing them, and a lost executor recomputes nothing
-    upstream of the checkpoint.
+    intake elements, a posting run's outcomes, a report's aggregate): they
+    then read the stored rows instead of recomputing them, and a lost
+    executor recomputes nothing upstream of the stored table. A Parquet write
+    computes its input once, where an eager ``checkpoint()`` computes it once
+    to count and again to store it.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
