@@ -284,7 +284,8 @@ def outcomes(rows, stored_refs):
     for r in rows:
         ref = None
         if r["usable"]:
-            ref = normalized(r["fields"], r["single"])["source_ref"]
+            raw = r["fields"]["source_ref"]
+            ref = trim(raw) if r["single"] else raw
         key = (r["received_at"], r["request_seq"], r["position"])
         if r["rejections"]:
             outcome, errors = "rejected", r["rejections"]
