@@ -122,9 +122,23 @@ def mark_failed(judged: DataFrame, as_of: dt.datetime,
 
 def attempt_states(judged: DataFrame, as_of: dt.datetime,
                    max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """State after the attempt for every judged row, in the state columns."""
-    return mark_posted(judged, as_of).select(*STATE_COLUMNS).unionByName(
-        mark_failed(judged, as_of, max_attempts).select(*STATE_COLUMNS))
+    """State after the attempt for every judged row, in the state columns.
+
+    One projection over the judged rows (the values of ``mark_posted`` for
+    successes and of ``mark_failed`` for failures), so each attempt is judged
+    once.
+    """
+    ok = F.col("posts")
+    count = F.col("retry_count") + 1
+    return judged.select(
+        "id",
+        F.when(ok, F.lit("posted")).when(count >= max_attempts, F.lit("dead"))
+        .otherwise(F.lit("failed")).alias("sync_status"),
+        F.when(ok, F.col("retry_count")).otherwise(count).cast("int").alias("retry_count"),
+        F.when(ok, F.col("id").cast("string")).otherwise(F.col("ledger_ref")).alias("ledger_ref"),
+        F.when(ok, _ts(as_of)).otherwise(F.col("posted_at")).alias("posted_at"),
+        F.when(ok, F.col("last_error")).otherwise(F.col("error")).alias("last_error"),
+        _ts(as_of).alias("updated_at"))
 
 
 def apply_states(txns: DataFrame, states: DataFrame) -> DataFrame:

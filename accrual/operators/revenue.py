@@ -116,40 +116,48 @@ def schedule_integrity(txns: DataFrame, schedules: DataFrame) -> DataFrame:
 
     Covers every transaction id that is deferrable or has schedule rows; the
     net comes from the stored transaction whether or not it is deferrable.
+    Transactions and per-transaction schedule aggregates meet in one union
+    grouped by id, a single shuffle instead of a chain of joins.
     """
+    deferred = (F.col("sync_status") == "posted") & F.col("transaction_type").isin(DEFERRED_TYPES) \
+        & (F.col("registration_years") > 0)
+    side = txns.select(
+        F.col("id").alias("transaction_id"),
+        F.when(deferred, F.col("registration_years") * 12).cast("int").alias("expected_months"),
+        F.col("amount_excl_vat").alias("net_amount"),
+        F.lit(None).cast("bigint").alias("schedule_rows"),
+        F.lit(None).cast("bigint").alias("distinct_months"),
+        F.lit(None).cast(MONEY_SUM).alias("scheduled_total"))
     stored = schedules.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("schedule_rows"),
         F.count_distinct("recognition_month").alias("distinct_months"),
         F.sum("monthly_amount").cast(MONEY_SUM).alias("scheduled_total"),
-    )
-    expected = deferrable(txns).select(
-        F.col("id").alias("transaction_id"),
-        (F.col("registration_years") * 12).cast("int").alias("expected_months"),
-    )
-    nets = txns.select(F.col("id").alias("transaction_id"),
-                       F.col("amount_excl_vat").alias("net_amount"))
-    both = expected.join(stored, "transaction_id", "full_outer").join(
-        nets, "transaction_id", "left")
+    ).select("transaction_id", F.lit(None).cast("int").alias("expected_months"),
+             F.lit(None).cast(MONEY).alias("net_amount"), "schedule_rows", "distinct_months",
+             "scheduled_total")
+    both = side.unionByName(stored).groupBy("transaction_id").agg(
+        *[F.max(c).alias(c) for c in ["expected_months", "net_amount", "schedule_rows",
+                                      "distinct_months", "scheduled_total"]])
+    has_rows = F.col("schedule_rows").isNotNull()
     issue = [
-        F.when(F.col("expected_months").isNotNull() & F.col("schedule_rows").isNull(),
-               F.lit("missing")),
-        F.when(F.col("expected_months").isNull() & F.col("schedule_rows").isNotNull(),
-               F.lit("orphan")),
+        F.when(F.col("expected_months").isNotNull() & ~has_rows, F.lit("missing")),
+        F.when(F.col("expected_months").isNull() & has_rows, F.lit("orphan")),
         F.when(F.col("schedule_rows") > F.col("distinct_months"), F.lit("duplicate_month")),
         F.when(F.col("expected_months").isNotNull()
-               & ~F.col("expected_months").eqNullSafe(F.col("distinct_months")), F.lit("count")),
+               & ~F.col("expected_months").eqNullSafe(F.coalesce("distinct_months", F.lit(0))),
+               F.lit("count")),
         F.when(F.col("expected_months").isNotNull() & F.col("scheduled_total").isNotNull()
                & (F.abs(F.col("scheduled_total") - F.col("net_amount"))
                   > F.lit(0.005).cast("decimal(4,3)") * F.col("expected_months")),
                F.lit("total")),
     ]
-    return both.select(
+    out = both.select(
         "transaction_id", "expected_months",
         F.coalesce(F.col("schedule_rows"), F.lit(0)).cast("bigint").alias("schedule_rows"),
         F.coalesce(F.col("distinct_months"), F.lit(0)).cast("bigint").alias("distinct_months"),
         "scheduled_total", "net_amount",
-        F.array_compact(F.array(*issue)).alias("issues"),
-    ).where(F.size("issues") > 0)
+        F.array_compact(F.array(*issue)).alias("issues"))
+    return out.where(F.size("issues") > 0)
 
 
 def deferred_balance(schedules: DataFrame, mappings: DataFrame, as_of: dt.date) -> DataFrame:
