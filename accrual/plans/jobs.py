@@ -174,3 +174,26 @@ def _latest_states(states: DataFrame) -> DataFrame:
     cols = [c for c in posting.STATE_COLUMNS if c != "id"]
     return states.groupBy("id").agg(F.max_by(F.struct(*cols), "run_id").alias("_s")).select(
         "id", *[F.col(f"_s.{c}").alias(c) for c in cols])
+
+
+def requeue_job(txns: DataFrame, requests: DataFrame, out: str, run_id: int,
+                as_of: dt.datetime) -> DataFrame:
+    """Apply manual retry requests; writes new states and the refused or unknown ids.
+
+    No RETRY_TRIGGERED event is written for a manual requeue.
+    """
+    outcomes = materialize(posting.requeue(txns, requests, as_of))
+    write_run(outcomes.where(F.col("outcome") != "requeued"), table(out, "requeue_rejections"),
+              run_id)
+    states = outcomes.where(F.col("outcome") == "requeued").join(
+        txns.select("id", "ledger_ref", "posted_at"), "id")
+    write_run(states.select(*posting.STATE_COLUMNS), table(out, "transaction_states"), run_id)
+    return outcomes
+
+
+def upgrade_job(txns: DataFrame, out: str, run_id: int) -> DataFrame:
+    """Write the transactions table with the later schema's defaults filled in."""
+    from accrual.operators.feeds import upgrade_legacy
+    upgraded = upgrade_legacy(txns)
+    write_run(upgraded, table(out, "billing_txns_upgraded"), run_id)
+    return upgraded

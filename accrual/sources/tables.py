@@ -51,3 +51,24 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int = 8,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a table of an external database (such as the ledger's accounts).
+
+    With a numeric ``partition_column`` and its bounds the read is split into
+    ``partitions`` parallel range queries; the declared schema of ``name`` is
+    applied to the result so it joins like the Parquet tables.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", partitions))
+    df = reader.load()
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in TABLES[name].fields])

@@ -114,3 +114,39 @@ def test_posting_stream_equals_batch(spark, medium):
     cols = posting.posting.STATE_COLUMNS
     assert rows(streams.stream_post_transactions(spark, medium), *cols) == rows(
         posting.post_transactions(spark, medium), *cols)
+
+
+def test_other_jobs_write_once_per_run(spark, medium, tmp_path):
+    out = str(tmp_path / "jobs")
+    txns = read_table(spark, medium, "billing_txns")
+    trail = read_table(spark, medium, "audit_logs")
+    for _ in range(2):
+        jobs.recognition_job(read_table(spark, medium, "revenue_schedules"), out, 1, AS_OF, trail)
+        jobs.mapping_job(read_table(spark, medium, "mapping_edits"),
+                         read_table(spark, medium, "registrar_mappings"), out, 2, trail)
+        jobs.login_job(read_table(spark, medium, "login_attempts"),
+                       read_table(spark, medium, "app_users"), out, 3, trail)
+        jobs.requeue_job(txns, read_table(spark, medium, "retry_requests"), out, 4, AS_OF)
+        jobs.retry_job(txns, read_table(spark, medium, "registrar_mappings"),
+                       read_table(spark, medium, "ledger_errors"), out, 5, AS_OF, trail=trail)
+        jobs.upgrade_job(txns, out, 6)
+    recognized = read_runs(spark, os.path.join(out, "recognized_schedules"))
+    assert recognized.count() == admin_recognized(spark, medium)
+    events = read_runs(spark, os.path.join(out, "audit_logs"))
+    assert events.select("id").distinct().count() == events.count()
+    assert events.where("event_type = 'INCOME_RECOGNIZED'").count() == 1
+    assert events.where("event_type = 'RETRY_TRIGGERED'").count() == \
+        posting.retry_queue(spark, medium).count()
+    mappings = read_runs(spark, os.path.join(out, "registrar_mappings"))
+    assert mappings.count() == admin.replay_mapping_edits(spark, medium).count()
+    states = read_runs(spark, os.path.join(out, "transaction_states")).where("run_id = 4")
+    assert states.count() == posting.requeue_transactions(spark, medium).where(
+        "outcome = 'requeued'").count()
+    users = read_runs(spark, os.path.join(out, "app_users"))
+    assert users.count() == read_table(spark, medium, "app_users").count()
+    assert read_runs(spark, os.path.join(out, "billing_txns_upgraded")).count() == txns.count()
+
+
+def admin_recognized(spark, folder):
+    from accrual.plans import income
+    return income.recognize_due_revenue(spark, folder, AS_OF).count()
