@@ -245,3 +245,23 @@ def upgrade_legacy(txns: DataFrame) -> DataFrame:
     }
     return txns.select(*[F.coalesce(F.col(c), fills[c]).alias(c) if c in fills else F.col(c)
                          for c in TXN_COLUMNS])
+
+
+def monthly_vat_summary(txns: DataFrame) -> DataFrame:
+    """VAT of posted top-ups per UTC month of top-up, for tax returns.
+
+    Refunds are added like other rows, as in every total of the feed; the
+    effective rate is 100 * VAT / net rounded half up to two places, null
+    when the net is zero.
+    """
+    posted = txns.where(F.col("sync_status") == "posted")
+    sums = posted.groupBy(F.trunc(F.to_date("top_up_date"), "MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum("amount").cast(MONEY_SUM).alias("gross"),
+        F.sum(F.coalesce("vat_amount", F.lit(0))).cast(MONEY_SUM).alias("vat"),
+        F.sum("amount_excl_vat").cast(MONEY_SUM).alias("net"))
+    rate = F.round(F.try_divide(F.col("vat") * 100, F.col("net")), 2)
+    return sums.select(F.date_format("month", "yyyy-MM").alias("period"), "txn_count", "gross",
+                       "vat", "net",
+                       F.when(F.col("net") != 0, rate).cast("decimal(10,2)")
+                       .alias("effective_rate_pct"))

@@ -185,3 +185,37 @@ def income_trend(schedules: DataFrame, months: int = 12) -> DataFrame:
         period_label(F.col("month")).alias("period"),
         F.date_format("month", "MMM yyyy").alias("label"),
         "amount")
+
+
+def registrar_statement(txns: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Per registrar and month: top-ups, refunds, posted amount and recognized income.
+
+    Top-ups count by the month of their top-up date, income by its
+    recognition month. Both sides are aggregated first and then meet in one
+    union grouped by (registrar, month), so a registrar with a large share of
+    the rows is reduced map-side before the shuffle.
+    """
+    zero = F.lit(0).cast(MONEY_SUM)
+    topups = txns.groupBy("registrar_id",
+                          F.trunc(F.to_date("top_up_date"), "MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("topup_count"),
+        F.sum("amount").cast(MONEY_SUM).alias("gross_amount"),
+        F.sum(F.when(F.col("transaction_type") == "Refund", F.col("amount")).otherwise(zero))
+        .cast(MONEY_SUM).alias("refund_amount"),
+        F.sum(F.when(F.col("sync_status") == "posted", F.col("amount")).otherwise(zero))
+        .cast(MONEY_SUM).alias("posted_amount"),
+    ).withColumn("recognized_amount", zero)
+    income = recognized(schedules).groupBy(
+        "registrar_id", F.trunc("recognition_month", "MM").alias("month")).agg(
+        F.sum("monthly_amount").cast(MONEY_SUM).alias("recognized_amount")).select(
+        "registrar_id", "month", F.lit(0).cast("bigint").alias("topup_count"),
+        zero.alias("gross_amount"), zero.alias("refund_amount"), zero.alias("posted_amount"),
+        "recognized_amount")
+    both = topups.unionByName(income).groupBy("registrar_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ["topup_count", "gross_amount", "refund_amount",
+                                      "posted_amount", "recognized_amount"]])
+    return both.select(
+        "registrar_id", period_label(F.col("month")).alias("period"),
+        F.col("topup_count").cast("bigint").alias("topup_count"),
+        *[F.col(c).cast(MONEY_SUM).alias(c) for c in ["gross_amount", "refund_amount",
+                                                      "posted_amount", "recognized_amount"]])

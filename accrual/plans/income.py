@@ -109,3 +109,8 @@ def revenue_rollforward(spark: SparkSession, folder: str) -> DataFrame:
 
 def backdated_topups(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.backdated(revenue.deferrable(_txns(spark, folder)))
+
+
+def registrar_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statement lines per registrar: top-ups, refunds, posted and recognized."""
+    return reports.registrar_statement(_txns(spark, folder), _schedules(spark, folder))

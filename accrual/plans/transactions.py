@@ -83,3 +83,8 @@ def transaction_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 def upgrade_legacy_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.upgrade_legacy(_txns(spark, folder))
+
+
+def monthly_vat_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT collected on posted top-ups per month, with the effective rate."""
+    return feeds.monthly_vat_summary(_txns(spark, folder))
