@@ -79,9 +79,9 @@ def received_events(new_txns: DataFrame) -> DataFrame:
         F.col("created_at").alias("created_at"))
 
 
-def posting_events(judged: DataFrame, states: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """LEDGER_POST_SUCCESS or LEDGER_POST_FAILED for each judged attempt."""
-    rows = judged.select("id", "transaction_type", "source_ref", "registrar_id", "domain_name",
+def posting_events(assessed: DataFrame, states: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """LEDGER_POST_SUCCESS or LEDGER_POST_FAILED for each assessed attempt."""
+    rows = assessed.select("id", "transaction_type", "source_ref", "registrar_id", "domain_name",
                          "amount", "posts", "error").join(
         states.select("id", F.col("retry_count").alias("new_count"),
                       F.col("sync_status").alias("new_status")), "id")

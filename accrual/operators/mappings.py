@@ -67,13 +67,13 @@ def create_mappings(edits: DataFrame, mappings: DataFrame) -> DataFrame:
     checked = creates.join(stored, "registrar_id", "left")
     fresh = checked.where(F.col("_stored_id").isNull())
     first = fresh.groupBy("registrar_id").agg(F.min("seq").alias("_first_seq"))
-    judged = checked.join(first, "registrar_id", "left")
+    assessed = checked.join(first, "registrar_id", "left")
     created = F.col("_stored_id").isNull() & (F.col("seq") == F.col("_first_seq"))
 
     def value(c):
         return F.when(created, F.col(c))
 
-    return judged.select(
+    return assessed.select(
         "seq", "registrar_id",
         F.when(created, F.lit("created")).otherwise(F.lit("conflict")).alias("outcome"),
         F.coalesce(F.col("_stored_id"), F.col("_first_seq")).alias("mapping_id"),

@@ -1,6 +1,6 @@
 """Posting transactions to the ledger, with retries and a dead-letter state.
 
-One attempt is judged the same way everywhere (first posting, retry sweeps,
+One attempt is assessed the same way everywhere (first posting, retry sweeps,
 streams): it needs an active mapping for the registrar, no pending rejection
 from the ledger, and a usable tax rate (no VAT on a zero net). Successes give
 one ledger document (a header and its single line) and, when deferrable, one
@@ -44,23 +44,23 @@ def ledger_rejections(ledger_errors: DataFrame) -> DataFrame:
 
 
 def attempt(candidates: DataFrame, mappings: DataFrame, ledger_errors: DataFrame) -> DataFrame:
-    """Judge one posting attempt for every candidate row.
+    """Assess one posting attempt for every candidate row.
 
     Adds ``mapping_id``, ``account_id``, ``account_name``, ``posts`` and
     ``error`` (the first reason that applies, null on success).
     """
     zero_net = (F.col("vat_amount") > 0) & (F.col("amount_excl_vat") == 0)
-    judged = resolve_accounts(candidates, mappings).join(
+    assessed = resolve_accounts(candidates, mappings).join(
         ledger_rejections(ledger_errors), "id", "left")
     error = F.coalesce(F.col("mapping_error"), F.col("ledger_error"),
                        F.when(zero_net, F.lit(ZERO_NET)))
-    return judged.withColumn("error", error).withColumn("posts", F.col("error").isNull()) \
+    return assessed.withColumn("error", error).withColumn("posts", F.col("error").isNull()) \
         .drop("mapping_error", "ledger_error")
 
 
-def ledger_headers(judged: DataFrame, doc_type: int = 2) -> DataFrame:
+def ledger_headers(assessed: DataFrame, doc_type: int = 2) -> DataFrame:
     """One receipt header per successful attempt; refunds post as receipts too."""
-    return judged.where(F.col("posts")).select(
+    return assessed.where(F.col("posts")).select(
         F.col("id").alias("ledger_id"), F.lit(doc_type).alias("doc_type"), "account_id",
         F.concat(F.lit(HEADER_TEXT), F.col("source_ref")).alias("description"),
         F.col("top_up_date").alias("doc_date"),
@@ -71,7 +71,7 @@ def ledger_headers(judged: DataFrame, doc_type: int = 2) -> DataFrame:
         F.lit(0).alias("orig_doc_id"), "source_ref")
 
 
-def ledger_lines(judged: DataFrame, stock_id: int = 1, warehouse_id: int = 1,
+def ledger_lines(assessed: DataFrame, stock_id: int = 1, warehouse_id: int = 1,
                  tax_type_id: int = 1) -> DataFrame:
     """The single line of each header: one unit at the net with the VAT rate.
 
@@ -80,7 +80,7 @@ def ledger_lines(judged: DataFrame, stock_id: int = 1, warehouse_id: int = 1,
     """
     vat, net = F.col("vat_amount"), F.col("amount_excl_vat")
     rate = F.when(vat > 0, F.round(F.try_divide(vat * 100, net), 2)).otherwise(F.lit(0))
-    return judged.where(F.col("posts")).select(
+    return assessed.where(F.col("posts")).select(
         F.col("id").alias("ledger_id"),
         F.concat(F.lit("Top-Up | "), F.col("registrar_name"), F.lit(" | "),
                  F.coalesce(F.col("payment_method"), F.lit("null"))).alias("description"),
@@ -90,28 +90,28 @@ def ledger_lines(judged: DataFrame, stock_id: int = 1, warehouse_id: int = 1,
         F.lit(tax_type_id).alias("tax_type_id"))
 
 
-def ledger_documents(judged: DataFrame, **line_params) -> DataFrame:
+def ledger_documents(assessed: DataFrame, **line_params) -> DataFrame:
     """Header and line of each document as one row, so a write stores both or neither."""
-    headers = ledger_headers(judged)
-    lines = ledger_lines(judged, **line_params)
+    headers = ledger_headers(assessed)
+    lines = ledger_lines(assessed, **line_params)
     return headers.select("ledger_id", F.struct(*headers.columns).alias("header")).join(
         lines.select("ledger_id", F.struct(*lines.columns).alias("line")), "ledger_id")
 
 
-def mark_posted(judged: DataFrame, as_of: dt.datetime) -> DataFrame:
+def mark_posted(assessed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """New state of the successes; count and last error keep their values."""
-    return judged.where(F.col("posts")).select(
+    return assessed.where(F.col("posts")).select(
         "id", F.lit("posted").alias("sync_status"),
         F.col("id").cast("string").alias("ledger_ref"),
         _ts(as_of).alias("posted_at"), _ts(as_of).alias("updated_at"),
         "retry_count", "last_error")
 
 
-def mark_failed(judged: DataFrame, as_of: dt.datetime,
+def mark_failed(assessed: DataFrame, as_of: dt.datetime,
                 max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """New state of the failures: one more attempt counted, dead at the limit."""
     count = F.col("retry_count") + 1
-    return judged.where(~F.col("posts")).select(
+    return assessed.where(~F.col("posts")).select(
         "id",
         F.when(count >= max_attempts, F.lit("dead")).otherwise(F.lit("failed"))
         .alias("sync_status"),
@@ -120,17 +120,17 @@ def mark_failed(judged: DataFrame, as_of: dt.datetime,
         "ledger_ref", "posted_at")
 
 
-def attempt_states(judged: DataFrame, as_of: dt.datetime,
+def attempt_states(assessed: DataFrame, as_of: dt.datetime,
                    max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """State after the attempt for every judged row, in the state columns.
+    """State after the attempt for every assessed row, in the state columns.
 
-    One projection over the judged rows (the values of ``mark_posted`` for
-    successes and of ``mark_failed`` for failures), so each attempt is judged
+    One projection over the assessed rows (the values of ``mark_posted`` for
+    successes and of ``mark_failed`` for failures), so each attempt is assessed
     once.
     """
     ok = F.col("posts")
     count = F.col("retry_count") + 1
-    return judged.select(
+    return assessed.select(
         "id",
         F.when(ok, F.lit("posted")).when(count >= max_attempts, F.lit("dead"))
         .otherwise(F.lit("failed")).alias("sync_status"),
@@ -156,9 +156,9 @@ def pending(txns: DataFrame) -> DataFrame:
     return txns.where(F.col("sync_status") == "pending")
 
 
-def post_schedules(judged: DataFrame, as_of: dt.datetime) -> DataFrame:
+def post_schedules(assessed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Revenue schedules of the successes that defer revenue."""
-    posted = judged.where(F.col("posts")).withColumn("sync_status", F.lit("posted"))
+    posted = assessed.where(F.col("posts")).withColumn("sync_status", F.lit("posted"))
     return revenue_schedule(deferrable(posted), created_at=_ts(as_of))
 
 
@@ -211,11 +211,11 @@ def settle(txns: DataFrame, mappings: DataFrame, ledger_errors: DataFrame,
     limit and ends dead. Failed rows already at the limit are never queued.
     """
     start = txns.where(F.col("sync_status").isin("pending", "failed"))
-    judged = attempt(start, mappings, ledger_errors)
+    assessed = attempt(start, mappings, ledger_errors)
     c0 = F.col("retry_count")
     queued = (F.col("sync_status") == "pending") | (c0 < max_attempts)
     final_count = F.greatest(c0 + 1, F.lit(max_attempts))
-    return judged.select(
+    return assessed.select(
         "id",
         F.when(~queued, F.col("sync_status"))
         .when(F.col("posts"), F.lit("posted")).otherwise(F.lit("dead")).alias("sync_status"),

@@ -128,17 +128,17 @@ def audit_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     errors = read_table(spark, folder, "ledger_errors")
     edits = read_table(spark, folder, "mapping_edits")
     new_rows = intake_ops.new_transactions(intake_ops.dedup(checked(spark, folder), txns))
-    pending_judged = posting.attempt(posting.pending(txns), mapping_table, errors)
+    pending_assessed = posting.attempt(posting.pending(txns), mapping_table, errors)
     queued = posting.retry_queue(txns)
-    retry_judged = posting.attempt(queued, mapping_table, errors)
+    retry_assessed = posting.attempt(queued, mapping_table, errors)
     _, recognized = revenue.recognize_due(read_table(spark, folder, "revenue_schedules"), as_of)
     created = mappings.create_mappings(edits, mapping_table)
     current = mappings.replay_edits(edits, mapping_table)
     events = audit.union_events(
         audit.received_events(new_rows),
-        audit.posting_events(pending_judged, posting.attempt_states(pending_judged, as_of), as_of),
+        audit.posting_events(pending_assessed, posting.attempt_states(pending_assessed, as_of), as_of),
         audit.retry_events(queued, as_of),
-        audit.posting_events(retry_judged, posting.attempt_states(retry_judged, as_of), as_of),
+        audit.posting_events(retry_assessed, posting.attempt_states(retry_assessed, as_of), as_of),
         audit.recognition_events(recognized, as_of),
         audit.mapping_created_events(created, edits),
         audit.mapping_updated_events(edits, current.select("id")),

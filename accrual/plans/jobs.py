@@ -83,13 +83,13 @@ def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: in
     return new_rows
 
 
-def _post(judged: DataFrame, out: str, run_id: int, as_of: dt.datetime,
+def _post(assessed: DataFrame, out: str, run_id: int, as_of: dt.datetime,
           max_attempts: int, extra_events: DataFrame | None, trail: DataFrame | None) -> DataFrame:
-    judged = materialize(judged)
-    states = materialize(posting.attempt_states(judged, as_of, max_attempts))
-    write_run(posting.ledger_documents(judged), table(out, "ledger_documents"), run_id)
-    write_run(posting.post_schedules(judged, as_of), table(out, "revenue_schedules"), run_id)
-    events = audit.posting_events(judged, states, as_of)
+    assessed = materialize(assessed)
+    states = materialize(posting.attempt_states(assessed, as_of, max_attempts))
+    write_run(posting.ledger_documents(assessed), table(out, "ledger_documents"), run_id)
+    write_run(posting.post_schedules(assessed, as_of), table(out, "revenue_schedules"), run_id)
+    events = audit.posting_events(assessed, states, as_of)
     if extra_events is not None:
         events = audit.union_events(extra_events, events)
     _append_events(events, trail, out, run_id)
@@ -106,8 +106,8 @@ def post_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame
     ``revenue_schedules`` for deferrable successes, ``audit_logs`` and
     ``transaction_states``. Processing rows are not picked up.
     """
-    judged = posting.attempt(posting.pending(txns), mapping_table, ledger_errors)
-    return _post(judged, out, run_id, as_of, max_attempts, None, trail)
+    assessed = posting.attempt(posting.pending(txns), mapping_table, ledger_errors)
+    return _post(assessed, out, run_id, as_of, max_attempts, None, trail)
 
 
 def retry_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame, out: str,
@@ -115,8 +115,8 @@ def retry_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFram
               trail: DataFrame | None = None) -> DataFrame:
     """The periodic sweep: RETRY_TRIGGERED and one more attempt per queued row."""
     queued = posting.retry_queue(txns, max_attempts)
-    judged = posting.attempt(queued, mapping_table, ledger_errors)
-    return _post(judged, out, run_id, as_of, max_attempts, audit.retry_events(queued, as_of),
+    assessed = posting.attempt(queued, mapping_table, ledger_errors)
+    return _post(assessed, out, run_id, as_of, max_attempts, audit.retry_events(queued, as_of),
                  trail)
 
 

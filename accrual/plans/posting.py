@@ -23,7 +23,7 @@ def _inputs(spark: SparkSession, folder: str):
             read_table(spark, folder, "ledger_errors"))
 
 
-def judged_pending(spark: SparkSession, folder: str) -> DataFrame:
+def assessed_pending(spark: SparkSession, folder: str) -> DataFrame:
     txns, mappings, errors = _inputs(spark, folder)
     return posting.attempt(posting.pending(txns), mappings, errors)
 
@@ -36,28 +36,28 @@ def resolve_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return posting.ledger_headers(judged_pending(spark, folder))
+    return posting.ledger_headers(assessed_pending(spark, folder))
 
 
 def ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return posting.ledger_lines(judged_pending(spark, folder))
+    return posting.ledger_lines(assessed_pending(spark, folder))
 
 
 def mark_posted(spark: SparkSession, folder: str,
                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return posting.mark_posted(judged_pending(spark, folder), as_of)
+    return posting.mark_posted(assessed_pending(spark, folder), as_of)
 
 
 def mark_failed(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                 max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    return posting.mark_failed(judged_pending(spark, folder), as_of, max_attempts).select(
+    return posting.mark_failed(assessed_pending(spark, folder), as_of, max_attempts).select(
         "id", "sync_status", "retry_count", "last_error", "updated_at")
 
 
 def post_transactions(spark: SparkSession, folder: str,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """New state of every pending transaction after one posting attempt."""
-    return posting.attempt_states(judged_pending(spark, folder), as_of)
+    return posting.attempt_states(assessed_pending(spark, folder), as_of)
 
 
 def retry_queue(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -69,8 +69,8 @@ def retry_failed_transactions(spark: SparkSession, folder: str,
                               max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The sweep: one more attempt for every queued failed transaction."""
     txns, mappings, errors = _inputs(spark, folder)
-    judged = posting.attempt(posting.retry_queue(txns, max_attempts), mappings, errors)
-    return posting.attempt_states(judged, as_of, max_attempts)
+    assessed = posting.attempt(posting.retry_queue(txns, max_attempts), mappings, errors)
+    return posting.attempt_states(assessed, as_of, max_attempts)
 
 
 def requeue_transactions(spark: SparkSession, folder: str,
@@ -85,9 +85,9 @@ def retry_until_settled(spark: SparkSession, folder: str,
     return posting.settle(txns, mappings, errors, max_attempts)
 
 
-def write_ledger_documents(judged: DataFrame, location: str, run_id: int) -> None:
+def write_ledger_documents(assessed: DataFrame, location: str, run_id: int) -> None:
     """Store each document's header and line in one row of one write."""
-    write_run(posting.ledger_documents(judged), location, run_id)
+    write_run(posting.ledger_documents(assessed), location, run_id)
 
 
 def read_ledger_documents(spark: SparkSession, location: str, schema=None) -> DataFrame:
@@ -105,6 +105,6 @@ def write_ledger(spark: SparkSession, folder: str, location: str | None = None,
                  run_id: int = 1) -> DataFrame:
     """Write the documents of the pending transactions that post, then read them back."""
     location = location or os.path.join(fresh_folder(spark, "ledger"), "ledger_documents")
-    judged = judged_pending(spark, folder)
-    write_ledger_documents(judged, location, run_id)
-    return read_ledger_documents(spark, location, posting.ledger_documents(judged).schema)
+    assessed = assessed_pending(spark, folder)
+    write_ledger_documents(assessed, location, run_id)
+    return read_ledger_documents(spark, location, posting.ledger_documents(assessed).schema)

@@ -1,5 +1,5 @@
 -- Receipt headers of the pending transactions that post.
-WITH judged AS (
+WITH assessed AS (
     SELECT t.*, m.account_id, m.account_name
     FROM billing_txns t
     JOIN registrar_mappings m ON m.registrar_id = t.registrar_id AND m.is_active
@@ -11,4 +11,4 @@ SELECT id AS ledger_id, 2 AS doc_type, account_id, 'Registrar Top-Up: ' || sourc
        top_up_date AS doc_date, amount AS total_incl,
        coalesce(vat_amount, CAST(0 AS DECIMAL(18, 2))) AS total_tax, amount_excl_vat AS total_excl,
        account_name, 1 AS doc_version, 4 AS doc_state, 0 AS doc_flag, 0 AS orig_doc_id, source_ref
-FROM judged
+FROM assessed

@@ -1,5 +1,5 @@
 -- The single line of each header; the VAT rate is rounded half up in cents of a percent.
-WITH judged AS (
+WITH assessed AS (
     SELECT t.*
     FROM billing_txns t
     JOIN registrar_mappings m ON m.registrar_id = t.registrar_id AND m.is_active
@@ -8,7 +8,7 @@ WITH judged AS (
       AND NOT (coalesce(t.vat_amount, 0) > 0 AND t.amount_excl_vat = 0)
 ), cents AS (
     SELECT *, CAST(round(vat_amount * 100) AS HUGEINT) AS v, CAST(round(amount_excl_vat * 100) AS HUGEINT) AS n
-    FROM judged
+    FROM assessed
 )
 SELECT id AS ledger_id,
        'Top-Up | ' || registrar_name || ' | ' || coalesce(payment_method, 'null') AS description,

@@ -1,5 +1,5 @@
 -- New state of the pending transactions that fail at 2026-06-15.
-WITH judged AS (
+WITH assessed AS (
     SELECT t.*,
            coalesce(
                CASE WHEN m.id IS NULL THEN 'No active registrar mapping found for registrar ID: ' || t.registrar_id END,
@@ -13,4 +13,4 @@ WITH judged AS (
 SELECT id, CASE WHEN retry_count + 1 >= 3 THEN 'dead' ELSE 'failed' END AS sync_status,
        CAST(retry_count + 1 AS INTEGER) AS retry_count, error AS last_error,
        TIMESTAMP '2026-06-15 00:00:00' AS updated_at
-FROM judged WHERE error IS NOT NULL
+FROM assessed WHERE error IS NOT NULL

@@ -1,7 +1,7 @@
 -- Posting followed by retry sweeps until nothing changes, run step by step in
 -- a recursive query: step 0 posts the pending rows, every later step retries
 -- the failed rows below the limit.
-WITH RECURSIVE judged AS (
+WITH RECURSIVE assessed AS (
     SELECT t.id, t.sync_status, t.retry_count,
            (m.id IS NULL OR t.id IN (SELECT id FROM ledger_errors)
             OR (t.vat_amount > 0 AND t.amount_excl_vat = 0)) AS fails
@@ -14,7 +14,7 @@ WITH RECURSIVE judged AS (
                 WHEN NOT fails THEN 'posted' WHEN retry_count + 1 >= 3 THEN 'dead' ELSE 'failed' END,
            CASE WHEN sync_status = 'pending' AND fails THEN retry_count + 1 ELSE retry_count END,
            CASE WHEN sync_status = 'pending' THEN 1 ELSE 0 END, fails
-    FROM judged
+    FROM assessed
     UNION ALL
     SELECT step + 1, id,
            CASE WHEN sync_status = 'failed' AND retry_count < 3 THEN

@@ -66,15 +66,15 @@ def schedule_of(spark, **values):
 
 
 def test_sample_posts_one_receipt_and_twelve_months(spark):
-    judged = posting.attempt(txns(spark, txn()), mapping_rows(spark, ("REG-000001", True)),
+    assessed = posting.attempt(txns(spark, txn()), mapping_rows(spark, ("REG-000001", True)),
                              no_errors(spark))
-    header = posting.ledger_headers(judged).collect()
+    header = posting.ledger_headers(assessed).collect()
     assert len(header) == 1 and header[0]["doc_type"] == 2
     assert (header[0]["total_incl"], header[0]["total_tax"], header[0]["total_excl"]) == (
         Decimal("6450.00"), Decimal("450.00"), Decimal("6000.00"))
-    line = posting.ledger_lines(judged).collect()[0]
+    line = posting.ledger_lines(assessed).collect()[0]
     assert line["tax_rate"] == 7.5 and line["quantity"] == 1.0
-    months = posting.post_schedules(judged, AS_OF).orderBy("recognition_month").collect()
+    months = posting.post_schedules(assessed, AS_OF).orderBy("recognition_month").collect()
     assert [r["monthly_amount"] for r in months] == [Decimal("500.00")] * 12
     assert months[0]["recognition_month"] == dt.date(2025, 7, 1)
     assert months[-1]["recognition_month"] == dt.date(2026, 6, 1)
@@ -126,13 +126,13 @@ def test_offset_and_derived_net(spark):
 
 
 def test_vat_on_zero_net_fails_posting(spark):
-    judged = posting.attempt(
+    assessed = posting.attempt(
         txns(spark, txn(amount=Decimal("107.50"), vat_amount=Decimal("7.50"),
                         amount_excl_vat=Decimal("0.00"))),
         mapping_rows(spark, ("REG-000001", True)), no_errors(spark))
-    row = judged.first()
+    row = assessed.first()
     assert not row["posts"] and row["error"] == posting.ZERO_NET
-    assert posting.ledger_headers(judged).count() == 0
+    assert posting.ledger_headers(assessed).count() == 0
 
 
 @pytest.mark.parametrize("change,code", [
@@ -175,10 +175,10 @@ def test_duplicate_precedence(spark):
 
 
 def test_refund_posts_a_receipt_without_schedule(spark):
-    judged = posting.attempt(txns(spark, txn(transaction_type="Refund")),
+    assessed = posting.attempt(txns(spark, txn(transaction_type="Refund")),
                              mapping_rows(spark, ("REG-000001", True)), no_errors(spark))
-    assert posting.ledger_headers(judged).first()["doc_type"] == 2
-    assert posting.post_schedules(judged, AS_OF).count() == 0
+    assert posting.ledger_headers(assessed).first()["doc_type"] == 2
+    assert posting.post_schedules(assessed, AS_OF).count() == 0
 
 
 def test_dead_letter_then_recovery(spark):
@@ -187,8 +187,8 @@ def test_dead_letter_then_recovery(spark):
     seen = []
     for attempt_no in range(4):
         candidates = posting.pending(table) if attempt_no == 0 else posting.retry_queue(table)
-        judged = posting.attempt(candidates, unmapped, no_errors(spark))
-        table = posting.apply_states(table, posting.attempt_states(judged, AS_OF))
+        assessed = posting.attempt(candidates, unmapped, no_errors(spark))
+        table = posting.apply_states(table, posting.attempt_states(assessed, AS_OF))
         row = table.first()
         seen.append((row["sync_status"], row["retry_count"]))
     assert seen == [("failed", 1), ("failed", 2), ("dead", 3), ("dead", 3)]
@@ -202,9 +202,9 @@ def test_dead_letter_then_recovery(spark):
         "id", "sync_status", "retry_count", F.lit(None).cast("string").alias("ledger_ref"),
         F.lit(None).cast("timestamp_ntz").alias("posted_at"), "last_error", "updated_at"))
     assert (table.first()["sync_status"], table.first()["retry_count"]) == ("pending", 0)
-    judged = posting.attempt(posting.pending(table), mapped, no_errors(spark))
-    assert posting.ledger_headers(judged).count() == 1
-    table = posting.apply_states(table, posting.attempt_states(judged, AS_OF))
+    assessed = posting.attempt(posting.pending(table), mapped, no_errors(spark))
+    assert posting.ledger_headers(assessed).count() == 1
+    table = posting.apply_states(table, posting.attempt_states(assessed, AS_OF))
     assert posting.requeue(table, requests_, AS_OF).first()["outcome"] == "refused"
 
 
