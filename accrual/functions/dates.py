@@ -53,3 +53,15 @@ def month_start(ts: Column) -> Column:
 def period_label(day: Column) -> Column:
     """``yyyy-MM`` of a date."""
     return F.date_format(day, "yyyy-MM")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime or a date (midnight).
+
+    Built from its text, so neither the Python process's zone nor the session
+    zone can shift it.
+    """
+    import datetime as dt
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accrual.functions.dates import wall_clock
 from accrual.functions.text import empty_to_null
 from accrual.schemas import AUDIT_COLUMNS
 
@@ -17,7 +18,7 @@ EVENT_COLUMNS = [c for c in AUDIT_COLUMNS if c != "id"]
 
 
 def _ts(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def matching_events(audit: DataFrame, event: str | None) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accrual.functions.dates import wall_clock
 from accrual.schemas import (FEED_COLUMNS, MONEY_SUM, SYNC_STATUSES, TEXT_LIMITS, TRANSACTION_TYPES,
                              TXN_COLUMNS)
 
@@ -20,9 +21,7 @@ def _bound(value) -> F.Column | None:
         return None
     if isinstance(value, str):
         return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(dt.datetime.combine(value, dt.time())).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def filter_transactions(txns: DataFrame, status: str | None = None,
@@ -97,7 +96,8 @@ def transaction_stats(txns: DataFrame, as_of: dt.date) -> DataFrame:
     """
     status = F.col("sync_status")
     kind = F.col("transaction_type")
-    today = F.to_date("top_up_date") == F.lit(as_of).cast("date")
+    day = as_of.date() if isinstance(as_of, dt.datetime) else as_of
+    today = F.to_date("top_up_date") == F.lit(day)
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -143,8 +143,8 @@ def backlog_by_registrar(txns: DataFrame) -> DataFrame:
 
 def stuck_transactions(txns: DataFrame, as_of: dt.datetime, threshold_hours: int = 24) -> DataFrame:
     """Pending or processing rows untouched for longer than the threshold."""
-    now = F.lit(as_of).cast("timestamp_ntz")
-    cutoff = F.lit(as_of - dt.timedelta(hours=threshold_hours)).cast("timestamp_ntz")
+    now = wall_clock(as_of)
+    cutoff = wall_clock(as_of - dt.timedelta(hours=threshold_hours))
     return txns.where(
         F.col("sync_status").isin("pending", "processing") & (F.col("updated_at") < cutoff)
     ).select("id", "source_ref", "registrar_id", "sync_status", "retry_count", "updated_at",

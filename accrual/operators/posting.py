@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accrual.functions.dates import wall_clock
 from accrual.functions.ordering import with_global_position
 from accrual.operators.revenue import deferrable, revenue_schedule
 from accrual.schemas import MAX_ATTEMPTS, TXN_COLUMNS
@@ -26,7 +27,7 @@ STATE_COLUMNS = ["id", "sync_status", "retry_count", "ledger_ref", "posted_at",
 
 
 def _ts(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def resolve_accounts(txns: DataFrame, mappings: DataFrame) -> DataFrame:

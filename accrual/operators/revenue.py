@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrual.functions.dates import month_start, period_label
+from accrual.functions.dates import month_start, period_label, wall_clock
 from accrual.schemas import DEFERRED_TYPES, MONEY, MONEY_SUM, SCHEDULE_COLUMNS
 
 
@@ -77,7 +77,7 @@ def recognize_due(schedules: DataFrame, as_of: dt.datetime) -> tuple[DataFrame,
     stamp, so a rerun with the same or an earlier date changes nothing.
     """
     due = _due(as_of)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = wall_clock(as_of)
     updated = schedules.select(*[
         F.when(due, F.lit(True)).otherwise(F.col(c)).alias(c) if c == "is_recognized"
         else F.when(due, stamp).otherwise(F.col(c)).alias(c) if c == "recognized_at"
