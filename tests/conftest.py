@@ -11,7 +11,8 @@ from accrual.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 4, app_name="accrual-tests")
+    session = build_session("local[4]", 4, app_name="accrual-tests",
+                            extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accrual.operators import feeds, intake, mappings, posting, reports, revenue
 from accrual.schemas import TABLES, TXN_COLUMNS
+from accrual.session import materialize
 
 AS_OF = dt.datetime(2026, 6, 15)
 SAMPLE = {
@@ -166,7 +167,7 @@ def test_duplicate_precedence(spark):
     key = "TXN-DUP"
     bodies = [dict(SAMPLE, source_ref=key, domain_name="x" * 300), dict(SAMPLE, source_ref=key),
               dict(SAMPLE, source_ref=key, amount=7000.00)]
-    checked = intake.checked_elements(requests(spark, bodies))
+    checked = materialize(intake.checked_elements(requests(spark, bodies)))
     stored = txns(spark, txn(source_ref="TXN-OTHER"))
     got = {r["request_seq"]: r["outcome"] for r in intake.receipts(checked, stored).collect()}
     assert got == {1: "rejected", 2: "new", 3: "duplicate"}
