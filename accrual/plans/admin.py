@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrual.operators import audit, limits, logins, mappings
+from accrual.operators import audit, feeds, limits, logins, mappings, posting, revenue
+from accrual.operators import intake as intake_ops
+from accrual.plans.intake import checked
 from accrual.schemas import TABLES
 from accrual.session import fresh_folder
 from accrual.sources.sinks import read_runs, write_run
@@ -79,8 +82,7 @@ def audit_page(spark: SparkSession, folder: str, event: str | None = "LEDGER_POS
 
 def audit_page_counts(spark: SparkSession, folder: str, event: str | None = "LEDGER_POST_FAILED",
                       limit: int = 50) -> DataFrame:
-    from accrual.operators.feeds import page_counts
-    return page_counts(audit.matching_events(read_table(spark, folder, "audit_logs"), event),
+    return feeds.page_counts(audit.matching_events(read_table(spark, folder, "audit_logs"), event),
                        limit)
 
 
@@ -116,12 +118,6 @@ def audit_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     MAPPING_UPDATED) and sign-ins (USER_LOGIN, USER_LOGIN_FAILED). Ids follow
     the stored trail's largest id.
     """
-    import datetime as dt
-
-    from accrual.operators import intake as intake_ops
-    from accrual.operators import posting, revenue
-    from accrual.plans.intake import checked
-
     as_of = as_of or dt.datetime(2026, 6, 15)
     txns = read_table(spark, folder, "billing_txns")
     mapping_table = read_table(spark, folder, "registrar_mappings")
