@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from accrual.operators import audit, intake, logins, mappings, posting, revenue
 from accrual.operators.feeds import upgrade_legacy
-from accrual.schemas import MAX_ATTEMPTS, TXN_COLUMNS
+from accrual.schemas import MAX_ATTEMPTS, SCHEDULE_COLUMNS, TXN_COLUMNS
 from accrual.session import materialize
 from accrual.sources.sinks import read_runs, write_run
 
@@ -197,3 +197,33 @@ def upgrade_job(txns: DataFrame, out: str, run_id: int) -> DataFrame:
     upgraded = upgrade_legacy(txns)
     write_run(upgraded, table(out, "billing_txns_upgraded"), run_id)
     return upgraded
+
+
+SCHEDULE_IDENTITY = ["transaction_id", "recognition_month", "registrar_id", "monthly_amount",
+                     "total_months", "created_at"]
+
+
+def current_schedules(stored: DataFrame, out: str) -> DataFrame:
+    """Schedule rows as they stand after the runs written below ``out``.
+
+    Rows appended by posting runs join the stored ones, and a row recognized
+    by a nightly run takes that night's flag and stamp. Schedules have no key,
+    so rows are matched on their identity columns; identical repeated rows
+    are recognized together, so matching them as a group is exact.
+    """
+    spark = stored.sparkSession
+    rows = stored.select(*SCHEDULE_COLUMNS)
+    appended = runs_if_any(spark, table(out, "revenue_schedules"))
+    if appended is not None:
+        rows = rows.unionByName(appended.select(*SCHEDULE_COLUMNS))
+    changed = runs_if_any(spark, table(out, "recognized_schedules"))
+    if changed is None:
+        return rows
+    stamps = changed.groupBy(*SCHEDULE_IDENTITY).agg(F.min("recognized_at").alias("_stamp"))
+    joined = rows.join(stamps, [rows[c].eqNullSafe(stamps[c]) for c in SCHEDULE_IDENTITY], "left")
+    hit = F.col("_stamp").isNotNull() & ~rows["is_recognized"]
+    return joined.select(*[
+        F.when(hit, F.lit(True)).otherwise(rows["is_recognized"]).alias(c) if c == "is_recognized"
+        else F.when(hit, F.col("_stamp")).otherwise(rows["recognized_at"]).alias(c)
+        if c == "recognized_at" else rows[c]
+        for c in SCHEDULE_COLUMNS])

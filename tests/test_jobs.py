@@ -150,3 +150,19 @@ def test_other_jobs_write_once_per_run(spark, medium, tmp_path):
 def admin_recognized(spark, folder):
     from accrual.plans import income
     return income.recognize_due_revenue(spark, folder, AS_OF).count()
+
+
+def test_nightly_runs_equal_one_run_at_the_end(spark, medium, tmp_path):
+    from accrual.operators import revenue
+    out = str(tmp_path / "nights")
+    stored = read_table(spark, medium, "revenue_schedules")
+    for run_id, night in enumerate([dt.datetime(2026, 4, 1), dt.datetime(2026, 5, 1),
+                                    dt.datetime(2026, 6, 15)], start=1):
+        jobs.recognition_job(jobs.current_schedules(stored, out), out, run_id, night)
+    current = jobs.current_schedules(stored, out)
+    once, _ = revenue.recognize_due(stored, dt.datetime(2026, 6, 15))
+    cols = ["transaction_id", "recognition_month", "monthly_amount", "is_recognized"]
+    assert rows(current, *cols) == rows(once, *cols)
+    nights = read_runs(spark, os.path.join(out, "recognized_schedules"))
+    assert nights.count() == once.where("is_recognized").count() - stored.where(
+        "is_recognized").count()
