@@ -105,7 +105,7 @@ def _stream_window_counts(spark: SparkSession, folder: str, max_files_per_trigge
 
 def start_rate_limit_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Window counts kept in checkpointed state; changed windows are written per batch.
+    """Window counts kept in checkpointed state; breaches are written as they happen.
 
     Exact repeats are dropped by streaming deduplication and no watermark is
     set, so a line arriving late still counts in its window.
@@ -113,7 +113,10 @@ def start_rate_limit_stream(spark: SparkSession, folder: str, out: str, checkpoi
     counts = _stream_window_counts(spark, folder, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_run(batch, out, batch_id)
+        # Counts only grow, so a window that exceeds its limit keeps
+        # exceeding it; each micro-batch emits the windows over the limit
+        # whose count changed, and the latest row of a window is its final one.
+        write_run(limits.breaches(batch), out, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each_batch) \
         .option("checkpointLocation", checkpoint)

@@ -166,3 +166,34 @@ def test_nightly_runs_equal_one_run_at_the_end(spark, medium, tmp_path):
     nights = read_runs(spark, os.path.join(out, "recognized_schedules"))
     assert nights.count() == once.where("is_recognized").count() - stored.where(
         "is_recognized").count()
+
+
+def test_rate_limit_stream_out_of_order_with_restart(spark, medium, tmp_path):
+    import random
+
+    table = pq.read_table(os.path.join(medium, "access_log.parquet"))
+    order = list(range(table.num_rows))
+    random.Random(7).shuffle(order)
+    shuffled = table.take(order)
+    # Every tenth line is sent twice, in another file, as a repeat.
+    repeats = shuffled.take(list(range(0, shuffled.num_rows, 10)))
+    folder = str(tmp_path / "landing")
+    landing = os.path.join(folder, "access_log.parquet")
+    os.makedirs(landing)
+    size = -(-shuffled.num_rows // 2)
+    parts = [shuffled.slice(0, size), repeats, shuffled.slice(size, size)]
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(landing, f"part-{i:03d}.parquet"))
+        if i == 0:
+            continue
+        query = streams.start_rate_limit_stream(spark, folder, out, checkpoint,
+                                                max_files_per_trigger=1)
+        query.awaitTermination()
+    from accrual.sources.sinks import latest_by_key
+    written = read_runs(spark, out).withColumn("_key", F.struct("client", "route_group",
+                                                                "window_start"))
+    got = latest_by_key(written.drop("client", "route_group", "window_start"), "_key") \
+        .select("_key.client", "_key.window_start", "request_count")
+    assert rows(got, "client", "window_start", "request_count") == rows(
+        admin.rate_limit_breaches(spark, medium), "client", "window_start", "request_count")
