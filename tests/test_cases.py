@@ -247,3 +247,55 @@ def test_empty_table_statistics(spark):
     assert row["total"] == 0 and row["awaiting"] == 0
     assert all(v is None for k, v in row.items() if k not in ("total", "awaiting"))
     assert feeds.page_counts(empty, 20).first()["pages"] == 0
+
+
+def _batch_rows(spark, bodies):
+    from accrual.sources.payloads import explode_batches
+    df = explode_batches(requests(spark, bodies, batch=True))
+    return df.orderBy("request_seq", "position").collect()
+
+
+def test_batch_edge_cases(spark):
+    good = json.dumps(SAMPLE)
+    bodies = [
+        '{"transactions": [{"source_ref": "A", "source_ref": "B"}, ' + good + "]}",
+        '{"transactions": [' + good + "]} trailing",
+        "[" + good + "]",
+        '{"transactions": []}',
+        '{"payments": [' + good + "]}",
+        '{"transactions": {"source_ref": "A"}}',
+        '{"transactions": [' + ",".join([good] * 150) + "]}",
+    ]
+    rows = _batch_rows(spark, bodies)
+    first = [r for r in rows if r["request_seq"] == 1]
+    assert [(r["position"], r["is_malformed"]) for r in first] == [(0, True), (1, False)]
+    assert first[1]["source_ref"] == "TXN-000000001" and first[1]["amount"] == "6450"
+    for seq in (2, 3, 4, 5, 6):
+        (row,) = [r for r in rows if r["request_seq"] == seq]
+        assert row["request_rejected"] and row["position"] is None
+        assert row["element_count"] is None and row["is_malformed"] is None
+    big = [r for r in rows if r["request_seq"] == 7]
+    assert len(big) == 150 and {r["element_count"] for r in big} == {150}
+    checked = {(r["request_seq"], r["position"]): r["rejections"]
+               for r in intake.checked_elements(requests(spark, bodies, batch=True)).collect()}
+    assert checked[(1, 0)] == ["element:malformed"]
+    assert checked[(2, None)] == ["body:malformed"] and checked[(3, None)] == ["body:malformed"]
+    assert checked[(4, None)] == ["transactions:array"]
+    assert checked[(5, None)] == ["transactions:array"]
+
+
+def test_single_numbers_keep_exact_digits(spark):
+    body = dict(SAMPLE)
+    # Large amounts with cents, as JSON numbers and as numeric strings.
+    text = json.dumps(body).replace('"amount": 6450.0', '"amount": 9999999999999999.99') \
+        .replace('"vat_amount": 450.0', '"vat_amount": "0.10"')
+    rows = _normalized(spark, [text])
+    assert rows[0]["amount"] == Decimal("9999999999999999.99")
+    assert rows[0]["vat_amount"] == Decimal("0.10")
+
+
+def test_null_payment_method_prints_as_null(spark):
+    assessed = posting.attempt(txns(spark, txn(payment_method=None)),
+                               mapping_rows(spark, ("REG-000001", True)), no_errors(spark))
+    line = posting.ledger_lines(assessed).first()
+    assert line["description"] == "Top-Up | First Registrar | null"
