@@ -1,4 +1,4 @@
-"""Text expressions: Unicode-aware trimming, case folding, patterns."""
+"""Text expressions: Unicode-aware trimming and empty-text handling."""
 
 from __future__ import annotations
 
@@ -21,24 +21,5 @@ def unicode_trim(col: Column | str) -> Column:
     return F.regexp_replace(c, _TRIM_PATTERN, "")
 
 
-def is_blank(col: Column) -> Column:
-    """Null or empty."""
-    return col.isNull() | (col == F.lit(""))
-
-
 def empty_to_null(col: Column) -> Column:
     return F.when(col == F.lit(""), F.lit(None).cast("string")).otherwise(col)
-
-
-def escape_like_literal(text: str) -> str:
-    """Quote a text for LIKE so that only ``%`` and ``_`` stay wildcards.
-
-    Backslash is LIKE's escape character in Spark, so a literal backslash in
-    the search text is doubled; brackets have no meaning in Spark's LIKE.
-    """
-    return text.replace("\\", "\\\\")
-
-
-def escape_all_like(text: str) -> str:
-    """Quote a text for LIKE so that every character is literal."""
-    return text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
