@@ -182,39 +182,42 @@ def revenue_rollforward(schedules: DataFrame) -> DataFrame:
 
     A row sits in the closing balance of every month from the month it was
     created up to the month before its recognition month. Each row therefore
-    adds its amount at its creation month and removes it at its recognition
-    month; a running sum of these changes over the calendar gives the closing
-    balance. Only the per-month changes (one row per month) reach the window.
+    emits two events, +amount at its creation month and -amount at its
+    recognition month (neither when it was due on creation), and a running sum
+    of the monthly changes over the calendar gives the closing balance. One
+    scan, one aggregation by month; only the per-month table (one row per
+    month) reaches the ordered window.
     """
     created = month_start(F.col("created_at"))
     due = F.col("recognition_month")
     amount = F.col("monthly_amount")
-    changes = schedules.select(
-        created.alias("created_month"), due.alias("due_month"), amount.alias("amount"))
-    added = changes.groupBy(F.col("created_month").alias("month")).agg(
-        F.sum("amount").alias("added"))
-    enters = changes.where(F.col("due_month") > F.col("created_month")).groupBy(
-        F.col("created_month").alias("month")).agg(F.sum("amount").alias("enters"))
-    leaves = changes.where(F.col("due_month") > F.col("created_month")).groupBy(
-        F.col("due_month").alias("month")).agg(F.sum("amount").alias("leaves"))
-    bounds = changes.agg(
-        F.min("created_month").alias("first"),
-        F.greatest(F.max("created_month"), F.max("due_month")).alias("last"))
-    calendar = bounds.select(F.explode(
-        F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
     zero = F.lit(0).cast(MONEY_SUM)
-    months = (
-        calendar.join(added, "month", "left").join(enters, "month", "left")
-        .join(leaves, "month", "left")
-        .select("month",
-                F.coalesce("added", zero).alias("added"),
-                (F.coalesce("enters", zero) - F.coalesce("leaves", zero)).alias("delta"))
-    )
-    # One row per calendar month: the ordered window runs over a table the
-    # size of the calendar, not of the schedules.
+    stays = due > created
+    events = F.array(
+        F.struct(created.alias("month"), amount.cast(MONEY_SUM).alias("added"),
+                 F.when(stays, amount).otherwise(zero).cast(MONEY_SUM).alias("delta")),
+        F.struct(F.when(stays, due).alias("month"), zero.alias("added"),
+                 (-amount).cast(MONEY_SUM).alias("delta")))
+    per_month = schedules.select(F.explode(events).alias("e")).where(
+        F.col("e.month").isNotNull()).groupBy("e.month").agg(
+        F.sum("e.added").alias("added"), F.sum("e.delta").alias("delta"))
+    # Every creation month has an event row, and so has every later
+    # recognition month, so the calendar runs from the first to the last
+    # event month; months between two event months are filled in with no
+    # change. The windows below run over this
+    # table of one row per month, not over the schedules.
+    by_month = Window.orderBy("month")
+    gap_end = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("month"))
+    spans = per_month.select("month", "added", "delta", gap_end.alias("gap_end"))
+    filled = spans.select(
+        "added", "delta", F.posexplode(F.sequence(F.col("month"), F.col("gap_end"),
+                                                  F.expr("interval 1 month"))).alias("i", "month"))
+    months = filled.select(
+        "month", F.when(F.col("i") == 0, F.col("added")).otherwise(zero).alias("added"),
+        F.when(F.col("i") == 0, F.col("delta")).otherwise(zero).alias("delta"))
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closing = F.sum("delta").over(running).cast(MONEY_SUM)
-    out = months.select("month", "added", closing.alias("closing"))
+    out = months.select("month", "added", F.sum("delta").over(running).cast(MONEY_SUM)
+                        .alias("closing"))
     opening = F.coalesce(F.lag("closing").over(Window.orderBy("month")), zero)
     out = out.select("month", opening.cast(MONEY_SUM).alias("opening"),
                      F.col("added").cast(MONEY_SUM).alias("added"), "closing")
