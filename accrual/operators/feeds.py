@@ -167,26 +167,31 @@ def dead_letters(txns: DataFrame, mappings: DataFrame) -> DataFrame:
 def unmapped_registrars(txns: DataFrame, mappings: DataFrame) -> DataFrame:
     """Registrars sending top-ups without an active mapping, with their volume.
 
-    The usual name is found from per-(registrar, name) counts, a table far
-    smaller than the transactions; a hot registrar is pre-aggregated map-side.
+    One scan: rows are first aggregated per (registrar, name as sent), a
+    table far smaller than the transactions and reduced map-side even for a
+    hot registrar, and those partial figures are rolled up per registrar,
+    where the usual name is the one with the most rows (ties: smallest).
     """
     unmapped = txns.join(_active_registrars(mappings), "registrar_id", "left_anti")
-    volume = unmapped.groupBy("registrar_id").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.count(F.when(F.col("sync_status") != "posted", 1)).alias("waiting_count"),
-        F.sum("amount").cast(MONEY_SUM).alias("gross_amount"),
-        F.max("top_up_date").alias("last_top_up"))
-    names = unmapped.groupBy("registrar_id", "registrar_name").agg(F.count(F.lit(1)).alias("n"))
-    usual = names.groupBy("registrar_id").agg(
+    by_name = unmapped.groupBy("registrar_id", "registrar_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("sync_status") != "posted", 1)).alias("waiting"),
+        F.sum("amount").alias("gross"),
+        F.max("top_up_date").alias("last"))
+    volume = by_name.groupBy("registrar_id").agg(
+        F.sum("n").alias("txn_count"), F.sum("waiting").alias("waiting_count"),
+        F.sum("gross").cast(MONEY_SUM).alias("gross_amount"), F.max("last").alias("last_top_up"),
         F.min_by("registrar_name", F.struct(-F.col("n"), F.col("registrar_name")))
         .alias("registrar_name"))
     inactive = mappings.where(~F.col("is_active")).select("registrar_id").distinct() \
         .withColumn("has_inactive", F.lit(True))
-    return volume.join(usual, "registrar_id").join(inactive, "registrar_id", "left").select(
+    return volume.join(inactive, "registrar_id", "left").select(
         "registrar_id",
         F.when(F.col("has_inactive"), F.lit("inactive")).otherwise(F.lit("none"))
         .alias("mapping_state"),
-        "registrar_name", "txn_count", "waiting_count", "gross_amount", "last_top_up")
+        "registrar_name", F.col("txn_count").cast("bigint").alias("txn_count"),
+        F.col("waiting_count").cast("bigint").alias("waiting_count"), "gross_amount",
+        "last_top_up")
 
 
 def _duplicate_keys(df: DataFrame, key: str) -> DataFrame:
