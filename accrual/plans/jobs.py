@@ -72,8 +72,9 @@ def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: in
     if earlier is not None:
         stored_txns = stored_txns.select("source_ref").unionByName(earlier.select("source_ref"))
     checked = materialize(intake.checked_elements(requests, strict))
-    new_rows = materialize(intake.new_transactions(intake.dedup(checked, stored_txns)))
-    receipts = intake.receipts(checked, stored_txns)
+    known = materialize(intake.stored_refs(stored_txns, checked), "known-refs")
+    new_rows = materialize(intake.new_transactions(intake.dedup(checked, stored_txns, known)))
+    receipts = intake.receipts(checked, stored_txns, known)
     write_run(receipts, table(out, "receipts"), run_id)
     rejected = receipts.where(F.col("outcome") == "rejected").join(
         checked.select("request_seq", "position", "received_at", "raw_payload"),
