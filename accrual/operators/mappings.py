@@ -147,3 +147,15 @@ def replay_edits(edits: DataFrame, mappings: DataFrame) -> DataFrame:
         "created_at",
         F.when(updated, F.col("_new_submitted_at")).otherwise(F.col("updated_at"))
         .alias("updated_at"))
+
+
+def one_per_registrar(mappings: DataFrame, active_only: bool = False) -> DataFrame:
+    """At most one mapping per registrar id (the smallest mapping id).
+
+    Registrar ids are unique in a well-kept table; this keeps joins by
+    registrar id from multiplying rows (and documents) if they are not.
+    """
+    rows = mappings.where(F.col("is_active")) if active_only else mappings
+    return rows.groupBy("registrar_id").agg(
+        F.min_by(F.struct(*[c for c in MAPPING_COLUMNS if c != "registrar_id"]), F.col("id"))
+        .alias("_m")).select("registrar_id", "_m.*")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from accrual.functions.dates import wall_clock
 from accrual.functions.ordering import with_global_position
+from accrual.operators.mappings import one_per_registrar
 from accrual.operators.revenue import deferrable, revenue_schedule
 from accrual.schemas import MAX_ATTEMPTS, TXN_COLUMNS
 
@@ -32,7 +33,7 @@ def _ts(value: dt.datetime) -> F.Column:
 
 def resolve_accounts(txns: DataFrame, mappings: DataFrame) -> DataFrame:
     """Attach the active mapping by exact registrar id, or name the failure."""
-    active = mappings.where(F.col("is_active")).select(
+    active = one_per_registrar(mappings, active_only=True).select(
         "registrar_id", F.col("id").alias("mapping_id"), "account_id", "account_name")
     return txns.join(active, "registrar_id", "left").withColumn(
         "mapping_error",

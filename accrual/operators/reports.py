@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.functions.dates import period_label
+from accrual.operators.mappings import one_per_registrar
 from accrual.schemas import MONEY_SUM
 
 UNSPECIFIED = "Unspecified"
@@ -97,7 +98,7 @@ def income_by_registrar(schedules: DataFrame, mappings: DataFrame,
     """
     totals = recognized(schedules, year).groupBy("registrar_id").agg(
         F.sum("monthly_amount").cast(MONEY_SUM).alias("total_recognized"))
-    named = totals.join(mappings.select("registrar_id", "registrar_name"),
+    named = totals.join(one_per_registrar(mappings).select("registrar_id", "registrar_name"),
                         "registrar_id", "left")
     order = Window.orderBy(F.col("total_recognized").desc(), F.col("registrar_id").asc())
     return named.select(F.row_number().over(order).cast("bigint").alias("rank"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.functions.dates import month_start, period_label, wall_clock
+from accrual.operators.mappings import one_per_registrar
 from accrual.schemas import DEFERRED_TYPES, MONEY, MONEY_SUM, SCHEDULE_COLUMNS
 
 
@@ -171,7 +172,7 @@ def deferred_balance(schedules: DataFrame, mappings: DataFrame, as_of: dt.date)
         F.count(F.when(later, F.lit(1))).alias("deferred_months"),
         F.count_distinct(F.when(later, F.col("transaction_id"))).alias("open_transactions"),
     )
-    names = mappings.select("registrar_id", "registrar_name")
+    names = one_per_registrar(mappings).select("registrar_id", "registrar_name")
     return per_registrar.join(names, "registrar_id", "left").select(
         "registrar_id", "registrar_name", "due_amount", "deferred_amount",
         "deferred_months", "open_transactions")

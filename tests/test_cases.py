@@ -299,3 +299,10 @@ def test_null_payment_method_prints_as_null(spark):
                                mapping_rows(spark, ("REG-000001", True)), no_errors(spark))
     line = posting.ledger_lines(assessed).first()
     assert line["description"] == "Top-Up | First Registrar | null"
+
+
+def test_repeated_registrar_mapping_still_gives_one_document(spark):
+    doubled = mapping_rows(spark, ("REG-000001", True), ("REG-000001", True))
+    assessed = posting.attempt(txns(spark, txn()), doubled, no_errors(spark))
+    headers = posting.ledger_headers(assessed).collect()
+    assert len(headers) == 1 and headers[0]["account_id"] == 1000
