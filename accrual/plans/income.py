@@ -36,7 +36,7 @@ def income_report(spark: SparkSession, folder: str, year: int | None = None,
     aggregate, whose size is bounded by months x registrars x packages.
     """
     periods = reports.income_by_period(_schedules(spark, folder), year, registrar_id)
-    return reports.running_ytd(materialize(periods))
+    return reports.running_ytd(materialize(periods, "income-periods"))
 
 
 def income_by_registrar(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:

@@ -71,9 +71,10 @@ def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: in
     earlier = runs_if_any(requests.sparkSession, table(out, "billing_txns"), before=run_id)
     if earlier is not None:
         stored_txns = stored_txns.select("source_ref").unionByName(earlier.select("source_ref"))
-    checked = materialize(intake.checked_elements(requests, strict))
+    checked = materialize(intake.checked_elements(requests, strict), "checked-elements")
     known = materialize(intake.stored_refs(stored_txns, checked), "known-refs")
-    new_rows = materialize(intake.new_transactions(intake.dedup(checked, stored_txns, known)))
+    new_rows = materialize(intake.new_transactions(intake.dedup(checked, stored_txns, known)),
+                           "new-transactions")
     receipts = intake.receipts(checked, stored_txns, known)
     write_run(receipts, table(out, "receipts"), run_id)
     rejected = receipts.where(F.col("outcome") == "rejected").join(
@@ -87,8 +88,8 @@ def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: in
 
 def _post(assessed: DataFrame, out: str, run_id: int, as_of: dt.datetime,
           max_attempts: int, extra_events: DataFrame | None, trail: DataFrame | None) -> DataFrame:
-    assessed = materialize(assessed)
-    states = materialize(posting.attempt_states(assessed, as_of, max_attempts))
+    assessed = materialize(assessed, "posting-attempts")
+    states = materialize(posting.attempt_states(assessed, as_of, max_attempts), "posting-states")
     write_run(posting.ledger_documents(assessed), table(out, "ledger_documents"), run_id)
     write_run(posting.post_schedules(assessed, as_of), table(out, "revenue_schedules"), run_id)
     events = audit.posting_events(assessed, states, as_of)
@@ -126,7 +127,7 @@ def recognition_job(schedules: DataFrame, out: str, run_id: int, as_of: dt.datet
                     trail: DataFrame | None = None) -> DataFrame:
     """Nightly recognition; writes the changed schedule rows and one event."""
     _, changed = revenue.recognize_due(schedules, as_of)
-    changed = materialize(changed)
+    changed = materialize(changed, "recognized")
     _append_events(audit.recognition_events(changed, as_of), trail, out, run_id)
     write_run(changed, table(out, "recognized_schedules"), run_id)
     return changed
@@ -135,8 +136,8 @@ def recognition_job(schedules: DataFrame, out: str, run_id: int, as_of: dt.datet
 def mapping_job(edits: DataFrame, mapping_table: DataFrame, out: str, run_id: int,
                 trail: DataFrame | None = None) -> DataFrame:
     """Apply mapping edits; writes the new table, conflicts and events."""
-    created = materialize(mappings.create_mappings(edits, mapping_table))
-    updated = materialize(mappings.update_mappings(edits, mapping_table))
+    created = materialize(mappings.create_mappings(edits, mapping_table), "mapping-creates")
+    updated = materialize(mappings.update_mappings(edits, mapping_table), "mapping-updates")
     current = mappings.replay_edits(edits, mapping_table)
     write_run(created.where(F.col("outcome") == "conflict")
               .unionByName(updated.where(F.col("outcome") == "unknown"), allowMissingColumns=True),
@@ -152,7 +153,7 @@ def mapping_job(edits: DataFrame, mapping_table: DataFrame, out: str, run_id: in
 def login_job(attempts: DataFrame, users: DataFrame, out: str, run_id: int,
               trail: DataFrame | None = None) -> DataFrame:
     """Classify sign-ins, update last logins and append one event per attempt."""
-    classified = materialize(logins.classify_logins(attempts, users))
+    classified = materialize(logins.classify_logins(attempts, users), "sign-ins")
     _append_events(logins.login_events(classified).drop("attempt_id"), trail, out, run_id)
     updated = logins.users_with_last_login(users, classified)
     write_run(updated, table(out, "app_users"), run_id)
@@ -184,7 +185,7 @@ def requeue_job(txns: DataFrame, requests: DataFrame, out: str, run_id: int,
 
     No RETRY_TRIGGERED event is written for a manual requeue.
     """
-    outcomes = materialize(posting.requeue(txns, requests, as_of))
+    outcomes = materialize(posting.requeue(txns, requests, as_of), "requeue")
     write_run(outcomes.where(F.col("outcome") != "requeued"), table(out, "requeue_rejections"),
               run_id)
     states = outcomes.where(F.col("outcome") == "requeued").join(
