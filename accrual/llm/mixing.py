@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.llm.sharding import uniform
+from accrual.session import materialize
 
 
 def cumulative_poisson(mean: Column) -> Column:
@@ -62,8 +63,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
     and sorted by it. An empty table gives an empty result.
     """
     kept = [c for c in docs.columns if c != "copy"]
-    rates = repetition_rates(docs, weights, temperature, growth).where("rate > 0").select(
-        F.col("source").alias("_source"), cumulative_poisson(F.col("rate")).alias("_upto"))
+    # Stored, so that its size is known and the texts are not shuffled to meet a small table.
+    rates = materialize(repetition_rates(docs, weights, temperature, growth).where("rate > 0").select(
+        F.col("source").alias("_source"), cumulative_poisson(F.col("rate")).alias("_upto")), "rates")
     drawn = docs.select(*kept, uniform(F.lit(seed), F.lit("count"), F.col("doc_id")).alias("_draw"))
     counted = drawn.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "_copies", F.size(F.filter("_upto", lambda p: p <= F.col("_draw")))).where("_copies > 0")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrual.llm.exact_dedup import deduplicate
+from accrual.llm.language_id import fit, predict_languages
 from accrual.llm.mixing import mix_sources
+from accrual.llm.pieces import decode_texts, encode_texts
 from accrual.llm.sharding import assign_shards
 
 
@@ -34,3 +37,24 @@ def source_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with small sources raised: weights follow the root of each source's size."""
     return mix_sources(read(spark, folder, "documents"))
+
+
+def text_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every text as SentencePiece ids, and whether they decode to exactly that text."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = encode_texts(read(spark, folder, "documents").select(
+        "doc_id", F.col("text").alias("original"), "text"), model)
+    return decode_texts(tokens, model).select(
+        "doc_id", "n_tokens", "token_ids", F.col("text").eqNullSafe(F.col("original")).alias("exact"))
+
+
+def held_out() -> Column:
+    """A quarter of the documents, chosen by id, that language models don't learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model learned from three quarters of the labels."""
+    docs = read(spark, folder, "documents")
+    model = fit(docs.where(~held_out()))
+    return predict_languages(docs.select("doc_id", "text", held_out().alias("held_out")), model).drop("text")
