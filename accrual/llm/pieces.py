@@ -14,6 +14,7 @@ and minus infinity otherwise, so the one path left is what merging produces.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 # A word with the spaces before it. A space marks where a word starts.
 WORD = re.compile(" +[^ ]*|[^ ]+")
 # Characters whose words are held at a time, and words whose pieces are remembered.
-CHUNK_CHARS = 2_000_000
-REMEMBERED_WORDS = 200_000
+CHUNK_CHARS = 1_000_000
+REMEMBERED_WORDS = 100_000
 
 
 @dataclass
@@ -186,7 +187,7 @@ def encode_column(vocabulary: Vocabulary, text: Column) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}  # ids as 32-bit numbers, which take little room
         for batch in batches:
             rows: list[np.ndarray | None] = []
             for texts in chunks(batch):
@@ -194,9 +195,10 @@ def encode_column(vocabulary: Vocabulary, text: Column) -> Column:
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 new = {w for words in split if words for w in words}.difference(known)
-                known.update(vocabulary.encode_sorted(sorted(new)))
-                rows += [None if words is None else np.array(
-                    [i for w in words for i in known[w]], dtype=np.int32) for words in split]
+                known.update((word, array("i", ids).tobytes())
+                             for word, ids in vocabulary.encode_sorted(sorted(new)))
+                rows += [None if words is None else np.frombuffer(
+                    b"".join([known[w] for w in words]), dtype=np.int32) for words in split]
             yield pd.Series(rows, dtype=object)
 
     return encode(text)
