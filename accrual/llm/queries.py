@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from accrual.llm.exact_dedup import deduplicate
 from accrual.llm.language_id import fit, predict_languages
 from accrual.llm.mixing import mix_sources
+from accrual.llm.near_dedup import near_duplicates
 from accrual.llm.pieces import decode_texts, encode_texts
 from accrual.llm.sharding import assign_shards
 
@@ -58,3 +59,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = fit(docs.where(~held_out()))
     return predict_languages(docs.select("doc_id", "text", held_out().alias("held_out")), model).drop("text")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return near_duplicates(read(spark, folder, "documents"))
