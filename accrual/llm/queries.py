@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from accrual.llm.exact_dedup import deduplicate
 from accrual.llm.language_id import fit, predict_languages
+from accrual.llm.line_dedup import remove_repeated_chunks
 from accrual.llm.mixing import mix_sources
 from accrual.llm.near_dedup import near_duplicates
 from accrual.llm.pieces import decode_texts, encode_texts
+from accrual.llm.secrets import KINDS, find_secrets, in_words
 from accrual.llm.sharding import assign_shards
 
 
@@ -64,3 +66,20 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several lines that stood elsewhere before."""
+    return remove_repeated_chunks(read(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document, and the parts that complete them."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strong", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
+
+    return find_secrets(read(spark, folder, "documents")).select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(in_words(F.col("strong")), 256).alias("base_sha256"),
+        in_words(F.concat("strong", "linked")).alias("spans"))
