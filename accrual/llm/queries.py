@@ -13,6 +13,7 @@ from accrual.llm.language_id import fit, predict_languages
 from accrual.llm.line_dedup import remove_repeated_chunks
 from accrual.llm.mixing import mix_sources
 from accrual.llm.near_dedup import near_duplicates
+from accrual.llm.neighbours import nearest
 from accrual.llm.pieces import decode_texts, encode_texts
 from accrual.llm.secrets import KINDS, find_secrets, in_words
 from accrual.llm.sharding import assign_shards
@@ -83,3 +84,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(in_words(F.col("strong")), 256).alias("base_sha256"),
         in_words(F.concat("strong", "linked")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest(vectors.where("vec_id % 20 = 0"), vectors, 20)
