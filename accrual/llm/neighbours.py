@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from accrual.llm.sharding import uniform
 from accrual.session import materialize
 
+# A vector is left out early if so many times k sample rows are nearer to the query.
+SURPASSED = 5
+
 
 @dataclass(frozen=True)
 class Search:
@@ -149,9 +152,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, how: Search = S
             for query, v in zip(batch["vec_id"], batch["v"]):
                 point = np.append(v, 0.0) if len(grown) else np.zeros(1)
                 visited = list(visit(forest, point, enough))
-                # No result is worse than the k-th of the sample, leaving out the query itself.
-                known = np.sort(grown @ point)[::-1] if len(grown) > k else []
-                least = float(known[k]) - 1e-9 if len(known) else float("-inf")
+                # What many of the sample surpass is in no result, even if the trees miss some of those.
+                known = np.sort(grown @ point)[::-1]
+                least = float(known[SURPASSED * k]) if len(known) > SURPASSED * k else float("-inf")
                 yield pd.DataFrame({"query_id": query, "q": [v] * len(visited), "least": least,
                                     "tree": [t for t, _ in visited], "leaf": [n for _, n in visited]})
 
