@@ -33,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, state = nodes.where("a > b"), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = materialize(with_lowest(both).where("b > a").select(
-            F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct(), "large-star")
+        large = with_lowest(both).where("b > a").select(
+            F.col("b").alias("a"), F.least("a", "low").alias("b"))
         small = with_lowest(large)
         links = materialize(small.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                             .unionByName(small.select("a", F.col("low").alias("b"))).distinct(), "small-star")
