@@ -126,37 +126,22 @@ def income_by_package(schedules: DataFrame) -> DataFrame:
     return _by_package(schedules, F.count_distinct("transaction_id"))
 
 
-# Below this estimate a group's distinct count is computed exactly: with few
-# values a single register collision in the sketch is already a 5% error.
-EXACT_BELOW = 1000
-
-
-def approx_income_by_package(schedules: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_income_by_package(schedules: DataFrame) -> DataFrame:
     """``income_by_package`` with an estimated count of distinct transactions.
 
-    Large groups use a HyperLogLog++ sketch, a fixed-size state merged
-    map-side, so they never shuffle one row per (package, transaction). Groups
-    whose estimate is small are recounted exactly over their own rows only,
-    found by a semi-join on the short list of such packages.
+    One sketch of fixed size per package is merged map-side, so no row per
+    (package, transaction) is shuffled and the schedules are read once.
     """
-    rows = recognized(schedules)
-    estimated = rows.groupBy("package_name").agg(
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", 14))
+    rows = recognized(schedules).groupBy("package_name").agg(
         F.sum("monthly_amount").cast(MONEY_SUM).alias("total_recognized"),
-        F.approx_count_distinct("transaction_id", rsd).alias("estimate"))
-    small = estimated.where(F.col("estimate") < EXACT_BELOW).select(
-        F.col("package_name").alias("_small"))
-    exact = rows.join(small, rows["package_name"].eqNullSafe(small["_small"]), "left_semi") \
-        .groupBy(F.col("package_name").alias("_pkg")).agg(
-            F.count_distinct("transaction_id").alias("exact"))
-    joined = estimated.join(exact, estimated["package_name"].eqNullSafe(exact["_pkg"]), "left")
+        sketch.cast("double").alias("transaction_count_est"))
     order = Window.orderBy(F.col("total_recognized").desc(),
                            F.col("package_name").asc_nulls_last())
-    return joined.select(
+    return rows.select(
         F.row_number().over(order).cast("bigint").alias("rank"),
         F.coalesce(F.col("package_name"), F.lit(UNSPECIFIED)).alias("package_name"),
-        "total_recognized",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-        .alias("transaction_count_est"))
+        "total_recognized", "transaction_count_est")
 
 
 def income_total(schedules: DataFrame, year: int, registrar_id: str | None = None) -> DataFrame:

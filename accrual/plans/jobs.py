@@ -30,23 +30,21 @@ def table(out: str, name: str) -> str:
     return os.path.join(out, name)
 
 
-def _append_events(events: DataFrame, trail: DataFrame | None, out: str, run_id: int) -> None:
-    """Append events with ids above every id of the stored trail and earlier runs.
-
-    Earlier runs are read by partition pruning on ``run_id``; a replay of this
-    run sees the same earlier ids and so writes the same ids again.
-    """
+def _append_events(events: DataFrame, trail: DataFrame | None, out: str, run_id: int,
+                   job: str) -> None:
+    """Append events with ids above every id of the stored trail and of all other runs."""
     spark = events.sparkSession
     tops = []
     if trail is not None:
         tops.append(trail.agg(F.max("id")).first()[0])
-    earlier = runs_if_any(spark, table(out, "audit_logs"), before=run_id)
+    earlier = runs_if_any(spark, table(out, "audit_logs"))
     if earlier is not None:
+        earlier = earlier.where((F.col("job") != job) | (F.col("run_id") != run_id))
         tops.append(earlier.agg(F.max("id")).first()[0])
     tops = [t for t in tops if t is not None]
     first_id = max(tops) + 1 if tops else 1
     write_run(audit.with_new_ids(audit.stored_form(events), first_id),
-              table(out, "audit_logs"), run_id)
+              table(out, "audit_logs"), run_id, job)
 
 
 def runs_if_any(spark, location: str, before: int | None = None) -> DataFrame | None:
@@ -81,25 +79,35 @@ def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: in
         checked.select("request_seq", "position", "received_at", "raw_payload"),
         ["request_seq", "position"], "left")
     write_run(rejected, table(out, "quarantine"), run_id)
-    _append_events(audit.received_events(new_rows), trail, out, run_id)
+    _append_events(audit.received_events(new_rows), trail, out, run_id, "ingest")
     write_run(new_rows, table(out, "billing_txns"), run_id)
     return new_rows
 
 
 def _post(assessed: DataFrame, out: str, run_id: int, as_of: dt.datetime,
-          max_attempts: int, extra_events: DataFrame | None, trail: DataFrame | None) -> DataFrame:
+          max_attempts: int, extra_events: DataFrame | None, trail: DataFrame | None,
+          job: str) -> DataFrame:
     assessed = materialize(assessed, "posting-attempts")
     states = materialize(posting.attempt_states(assessed, as_of, max_attempts), "posting-states")
-    write_run(posting.ledger_documents(assessed), table(out, "ledger_documents"), run_id)
-    write_run(posting.post_schedules(assessed, as_of), table(out, "revenue_schedules"), run_id)
+    write_run(posting.ledger_documents(assessed), table(out, "ledger_documents"), run_id, job)
+    write_run(posting.post_schedules(assessed, as_of), table(out, "revenue_schedules"), run_id, job)
     events = audit.posting_events(assessed, states, as_of)
     if extra_events is not None:
         events = audit.union_events(extra_events, events)
-    _append_events(events, trail, out, run_id)
-    write_run(states, table(out, "transaction_states"), run_id)
+    _append_events(events, trail, out, run_id, job)
+    write_run(states, table(out, "transaction_states"), run_id, job)
     return states
 
 
+def without_document(txns: DataFrame, out: str, run_id: int, job: str) -> DataFrame:
+    """The transactions that no other run has written a ledger document for."""
+    written = runs_if_any(txns.sparkSession, table(out, "ledger_documents"))
+    if written is None:
+        return txns
+    others = written.where((F.col("job") != job) | (F.col("run_id") != run_id))
+    return txns.join(others.select(F.col("ledger_id").alias("id")), "id", "left_anti")
+
+
 def post_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame, out: str,
              run_id: int, as_of: dt.datetime, max_attempts: int = MAX_ATTEMPTS,
              trail: DataFrame | None = None) -> DataFrame:
@@ -107,20 +115,22 @@ def post_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame
 
     Writes ``ledger_documents`` (header and line in one row per document),
     ``revenue_schedules`` for deferrable successes, ``audit_logs`` and
-    ``transaction_states``. Processing rows are not picked up.
+    ``transaction_states``. Processing rows are not picked up, nor are those
+    that an earlier run wrote a document for.
     """
-    assessed = posting.attempt(posting.pending(txns), mapping_table, ledger_errors)
-    return _post(assessed, out, run_id, as_of, max_attempts, None, trail)
+    waiting = without_document(posting.pending(txns), out, run_id, "post")
+    assessed = posting.attempt(waiting, mapping_table, ledger_errors)
+    return _post(assessed, out, run_id, as_of, max_attempts, None, trail, "post")
 
 
 def retry_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame, out: str,
               run_id: int, as_of: dt.datetime, max_attempts: int = MAX_ATTEMPTS,
               trail: DataFrame | None = None) -> DataFrame:
     """The periodic sweep: RETRY_TRIGGERED and one more attempt per queued row."""
-    queued = posting.retry_queue(txns, max_attempts)
+    queued = without_document(posting.retry_queue(txns, max_attempts), out, run_id, "retry")
     assessed = posting.attempt(queued, mapping_table, ledger_errors)
     return _post(assessed, out, run_id, as_of, max_attempts, audit.retry_events(queued, as_of),
-                 trail)
+                 trail, "retry")
 
 
 def recognition_job(schedules: DataFrame, out: str, run_id: int, as_of: dt.datetime,
@@ -128,7 +138,7 @@ def recognition_job(schedules: DataFrame, out: str, run_id: int, as_of: dt.datet
     """Nightly recognition; writes the changed schedule rows and one event."""
     _, changed = revenue.recognize_due(schedules, as_of)
     changed = materialize(changed, "recognized")
-    _append_events(audit.recognition_events(changed, as_of), trail, out, run_id)
+    _append_events(audit.recognition_events(changed, as_of), trail, out, run_id, "recognition")
     write_run(changed, table(out, "recognized_schedules"), run_id)
     return changed
 
@@ -139,13 +149,14 @@ def mapping_job(edits: DataFrame, mapping_table: DataFrame, out: str, run_id: in
     created = materialize(mappings.create_mappings(edits, mapping_table), "mapping-creates")
     updated = materialize(mappings.update_mappings(edits, mapping_table), "mapping-updates")
     current = mappings.replay_edits(edits, mapping_table)
+    unknown = updated.where(F.col("outcome") == "unknown").join(current.select("id"), "id", "left_anti")
     write_run(created.where(F.col("outcome") == "conflict")
-              .unionByName(updated.where(F.col("outcome") == "unknown"), allowMissingColumns=True),
+              .unionByName(unknown, allowMissingColumns=True),
               table(out, "mapping_rejections"), run_id)
     known = current.select("id")
     events = audit.union_events(audit.mapping_created_events(created, edits),
                                 audit.mapping_updated_events(edits, known))
-    _append_events(events, trail, out, run_id)
+    _append_events(events, trail, out, run_id, "mapping")
     write_run(current, table(out, "registrar_mappings"), run_id)
     return current
 
@@ -154,7 +165,7 @@ def login_job(attempts: DataFrame, users: DataFrame, out: str, run_id: int,
               trail: DataFrame | None = None) -> DataFrame:
     """Classify sign-ins, update last logins and append one event per attempt."""
     classified = materialize(logins.classify_logins(attempts, users), "sign-ins")
-    _append_events(logins.login_events(classified).drop("attempt_id"), trail, out, run_id)
+    _append_events(logins.login_events(classified).drop("attempt_id"), trail, out, run_id, "login")
     updated = logins.users_with_last_login(users, classified)
     write_run(updated, table(out, "app_users"), run_id)
     return classified
@@ -190,7 +201,7 @@ def requeue_job(txns: DataFrame, requests: DataFrame, out: str, run_id: int,
               run_id)
     states = outcomes.where(F.col("outcome") == "requeued").join(
         txns.select("id", "ledger_ref", "posted_at"), "id")
-    write_run(states.select(*posting.STATE_COLUMNS), table(out, "transaction_states"), run_id)
+    write_run(states.select(*posting.STATE_COLUMNS), table(out, "transaction_states"), run_id, "requeue")
     return outcomes
 
 

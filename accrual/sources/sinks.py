@@ -1,7 +1,7 @@
 """Replay-safe table writes.
 
 Every job run has an increasing ``run_id`` and writes its rows to its own
-``run_id=<n>`` partition with dynamic partition overwrite. Running the same
+``run_id=<n>`` partition, which it replaces as a whole. Running the same
 run again, after a crash or by mistake, rewrites that partition with the same
 rows instead of adding a second copy; earlier runs are never touched. Parquet
 has no in-place update, so a table that changes (transactions, mappings,
@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_run(df: DataFrame, location: str, run_id: int) -> None:
-    """Write (or rewrite) the rows of one run."""
-    (df.withColumn("run_id", F.lit(run_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(location))
+def write_run(df: DataFrame, location: str, run_id: int, job: str | None = None) -> None:
+    """Write (or rewrite) the rows of one run, also when there are none.
+
+    Jobs that write to one table each name themselves, so that equal run ids
+    of two jobs don't replace each other's rows.
+    """
+    folder = f"{location}/job={job}" if job else location
+    df.write.mode("overwrite").parquet(f"{folder}/run_id={run_id}")
 
 
 def read_runs(spark: SparkSession, location: str, before: int | None = None,
@@ -46,7 +49,7 @@ def latest_by_key(df: DataFrame, key: str) -> DataFrame:
     ``max_by`` over a struct is a map-side combinable aggregate, so a key
     updated by many runs is reduced before the shuffle.
     """
-    cols = [c for c in df.columns if c not in (key, "run_id")]
+    cols = [c for c in df.columns if c not in (key, "run_id", "job")]
     latest = df.groupBy(key).agg(
         F.max_by(F.struct(*cols), F.col("run_id")).alias("_row"))
     return latest.select(key, "_row.*")

@@ -197,3 +197,18 @@ def test_rate_limit_stream_out_of_order_with_restart(spark, medium, tmp_path):
         .select("_key.client", "_key.window_start", "request_count")
     assert rows(got, "client", "window_start", "request_count") == rows(
         admin.rate_limit_breaches(spark, medium), "client", "window_start", "request_count")
+
+
+def test_jobs_of_one_folder_keep_each_others_events_and_post_once(spark, medium, tmp_path):
+    out, as_of = str(tmp_path), dt.datetime(2026, 6, 15)
+    requests, stored, mapped, errors = (read_table(spark, medium, name) for name in (
+        "topup_requests", "billing_txns", "registrar_mappings", "ledger_errors"))
+    jobs.ingest_job(requests, stored, out, 1)
+    received = read_runs(spark, os.path.join(out, "audit_logs")).count()
+    jobs.post_job(stored, mapped, errors, out, 1, as_of)
+    events = read_runs(spark, os.path.join(out, "audit_logs"))
+    assert events.where("job = 'ingest'").count() == received and events.where("job = 'post'").count() > 0
+    assert events.select("id").distinct().count() == events.count()
+    documents = read_runs(spark, os.path.join(out, "ledger_documents")).count()
+    jobs.post_job(stored, mapped, errors, out, 2, as_of)
+    assert read_runs(spark, os.path.join(out, "ledger_documents")).count() == documents > 0
