@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from accrual.session import materialize
 
 
-def with_lowest(links: DataFrame) -> DataFrame:
-    """Links (a, b) with the smallest b of each a as ``low``.
+def lowest_links(links: DataFrame) -> DataFrame:
+    """The smallest b of each a as ``low``, and how many links the a has.
 
-    The minima are stored first: the join then has a plain shuffle on both
+    The minima are stored: a join with them then has a plain shuffle on both
     sides, and the links of a node that has very many can be split.
     """
-    low = materialize(links.groupBy("a").agg(F.min("b").alias("low")), "lowest")
-    return links.join(low, "a")
+    return materialize(links.groupBy("a").agg(
+        F.min("b").alias("low"), F.count(F.lit(1)).alias("n_links")), "lowest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,19 +30,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes = materialize(links.where("a is not null and b is not null").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     alone = nodes.where("a = b").select(F.col("a").alias("id"), F.col("a").alias("component"))
-    links, state = nodes.where("a > b"), None
+    links = nodes.where("a > b")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = with_lowest(both).where("b > a").select(
+        lowest = lowest_links(both)
+        # Only stars around their smallest id are left once no node has a smaller neighbour and another.
+        if lowest.where("low < a and n_links > 1").isEmpty():
+            break
+        large = both.join(lowest, "a").where("b > a").select(
             F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        small = with_lowest(large)
+        small = large.join(lowest_links(large), "a")
         links = materialize(small.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                             .unionByName(small.select("a", F.col("low").alias("b"))).distinct(), "small-star")
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).head()
-        if now == state:
-            break
-        state = now
-    found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    roots = links.select(F.col("b").alias("id"), F.col("b").alias("component"))
-    return found.unionByName(roots).unionByName(alone).groupBy("id").agg(
-        F.min("component").alias("component"))
+    # Such a node's smallest neighbour is its component, unless it is the smallest itself.
+    found = lowest.select(F.col("a").alias("id"), F.least("a", "low").alias("component"))
+    return found.unionByName(alone.join(found, "id", "left_anti"))

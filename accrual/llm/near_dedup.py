@@ -165,8 +165,7 @@ def link_clusters(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     large = sets.where("blocks > 1")
     if large.isEmpty():
         return links
-    parts = connected_components(links).withColumnRenamed("id", "doc_id").withColumnRenamed(
-        "component", "part")
+    parts = connected_components(links).toDF("doc_id", "part")
     known = materialize(large.join(parts, "doc_id", "left").withColumn(
         "part", F.coalesce("part", "doc_id")), "parts")
     largest = known.groupBy("component", "part").count().groupBy("component").agg(
@@ -181,8 +180,9 @@ def link_clusters(docs: DataFrame, clusters: DataFrame) -> DataFrame:
         "block", F.explode(all_blocks))
     right = marked.join(chunks, "component").withColumn("block", own).withColumn(
         "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    return links.unionByName(left.unionByName(right).groupBy("component", "block", "chunk").applyInPandas(
-        spanning_links, "a long, b long"))
+    return parts.where("doc_id != part").toDF("a", "b").unionByName(
+        left.unionByName(right).groupBy("component", "block", "chunk").applyInPandas(
+            spanning_links, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
