@@ -15,20 +15,26 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A word with the spaces before it. A space marks where a word starts.
 WORD = re.compile(" +[^ ]*|[^ ]+")
-# Characters whose words are held at a time, and words whose pieces are remembered.
-CHUNK_CHARS = 1_000_000
-REMEMBERED_WORDS = 100_000
+# The same where no piece holds a line break, so that words end there too.
+WORD_OF_LINE = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
+# Bytes of text whose words are held at a time, and words whose pieces are remembered.
+CHUNK_BYTES = 4_000_000
+REMEMBERED_WORDS = 300_000
 
 
 @dataclass
@@ -48,6 +54,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         self.unknown = min(self.scores.values(), default=0.0) - 10.0
         self.beside: dict[tuple[str, str], bool] = {}
+        self.packed = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
+        self.word = WORD if any("\n" in piece for piece in self.ids) else WORD_OF_LINE
         if self.merges and not self.joints:
             for piece in self.ids:
                 parts, joint = self.merge(piece)
@@ -99,53 +107,49 @@ class Vocabulary:
             known = self.beside[pair] = self.stay_apart(left, right)
         return known
 
-    def encode_sorted(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each word with its piece ids. ``words`` must be sorted."""
-        before, starts, totals = "", [0], [0.0]
+    def encode_sorted(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its piece ids, packed as 32-bit numbers. ``words`` must be sorted."""
+        before, lasts, totals, found = "", [""], [0.0], [b""]
         for word in words:
+            if self.merges and word.startswith("  "):  # runs of spaces merge at equal scores
+                yield word, b"".join(map(self.pack, self.merge(word)[0]))
+                continue
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del starts[shared + 1:], totals[shared + 1:]
+            del lasts[shared + 1:], totals[shared + 1:], found[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                start, total = self.last_piece(word, end, starts, totals)
-                starts.append(start)
+                piece, total = self.last_piece(word, end, lasts, totals)
+                lasts.append(piece)
                 totals.append(total)
+                found.append(found[end - len(piece)] + (self.packed.get(piece) or self.pack(piece)))
             before = word
-            yield word, self.ids_along(word, starts)
-
-    def last_piece(self, word: str, end: int, starts: list[int],
-                   totals: list[float]) -> tuple[int, float]:
-        """Start of the last piece of word[:end] on the best path, and the path's score."""
-        best = (end - 1, 0.0 if self.merges else totals[end - 1] + self.scores.get(
-            word[end - 1], self.unknown))
-        for length in self.lengths.get(word[max(0, end - 2):end], ()):
-            start = end - length
-            if start < 0:
-                continue
-            piece = word[start:end]
-            if self.merges:
-                if piece in self.joints and (
-                        start == 0 or self.can_follow(word[starts[start]:start], piece)):
-                    return start, 0.0
-            elif piece in self.scores and totals[start] + self.scores[piece] > best[1]:
-                best = (start, totals[start] + self.scores[piece])
-        return best
-
-    def ids_along(self, word: str, starts: list[int]) -> list[int]:
-        if self.merges and word.startswith("  "):  # runs of spaces merge at equal scores
-            parts = self.merge(word)[0]
-        else:
-            parts, end = [], len(word)
-            while end:
-                parts.append(word[starts[end]:end])
-                end = starts[end]
-            parts.reverse()
-        found: list[int] = []
-        for part in parts:
-            known = self.ids.get(part)
-            found += [known] if known is not None else [self.byte_ids[b] for b in part.encode()]
-        return found
+            yield word, found[-1]
+
+    def pack(self, piece: str) -> bytes:
+        """The id of a piece, or those of the bytes of a character that has none."""
+        return self.packed.get(piece) or array("i", [self.byte_ids[b] for b in piece.encode()]).tobytes()
+
+    def last_piece(self, word: str, end: int, lasts: list[str],
+                   totals: list[float]) -> tuple[str, float]:
+        """Last piece of word[:end] on the best path, and the path's score.
+
+        ``lasts`` and ``totals`` hold the same for every shorter prefix.
+        """
+        lengths = self.lengths.get(word[max(0, end - 2):end], ())
+        if self.merges:
+            for length in lengths:
+                if length <= end:
+                    piece = word[end - length:end]
+                    if piece in self.joints and (length == end or self.can_follow(lasts[end - length], piece)):
+                        return piece, 0.0
+            return word[end - 1], 0.0
+        best, most = word[end - 1], totals[end - 1] + self.scores.get(word[end - 1], self.unknown)
+        for length in lengths:
+            piece = word[max(0, end - length):end]
+            if length <= end and piece in self.scores and totals[end - length] + self.scores[piece] > most:
+                best, most = piece, totals[end - length] + self.scores[piece]
+        return best, most
 
 
 @lru_cache(maxsize=4)
@@ -170,38 +174,47 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(plain, scores, byte_ids, texts, merges)
 
 
-def chunks(texts: pd.Series) -> Iterator[list[str | None]]:
-    """The texts in order, a bounded number of characters at a time."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text or "")
-        if size > CHUNK_CHARS:
-            yield held
-            held, size = [], 0
-    yield held
+def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in order, a bounded size of texts at a time (or one longer text)."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
 
 
-def encode_column(vocabulary: Vocabulary, text: Column) -> Column:
-    """Piece ids of a text column; null stays null, an empty text has no pieces."""
+def encode_batches(vocabulary: Vocabulary, columns: list[str],
+                   verify: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that adds piece ids to batches with a text and these other columns."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}  # ids as 32-bit numbers, which take little room
-        for batch in batches:
-            rows: list[np.ndarray | None] = []
-            for texts in chunks(batch):
-                split = [None if t is None else WORD.findall(" " + t) if t else [] for t in texts]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = {w for words in split if words for w in words}.difference(known)
-                known.update((word, array("i", ids).tobytes())
-                             for word, ids in vocabulary.encode_sorted(sorted(new)))
-                rows += [None if words is None else np.frombuffer(
-                    b"".join([known[w] for w in words]), dtype=np.int32) for words in split]
-            yield pd.Series(rows, dtype=object)
-
-    return encode(text)
+        for rows in (part for batch in batches for part in chunks(batch)):
+            texts = rows.column("text").to_pylist()
+            split = [vocabulary.word.findall(" " + text) if text else [] for text in texts]
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            new = set().union(*split).difference(known)
+            known.update(vocabulary.encode_sorted(sorted(new)))
+            packed = [b"".join([known[word] for word in words]) for words in split]
+            counts = np.array([len(ids) // 4 for ids in packed], dtype=np.int32)
+            missing = pc.is_null(rows.column("text"))
+            found = {name: rows.column(name) for name in columns}
+            found["token_ids"] = pa.ListArray.from_arrays(
+                pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),
+                pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)), mask=missing)
+            found["n_tokens"] = pc.if_else(missing, None, pa.array(counts))
+            if verify:
+                found["exact"] = pa.array([
+                    decode(vocabulary.texts, memoryview(ids).cast("i")) == (text or "")
+                    for ids, text in zip(packed, texts)], pa.bool_())
+            yield pa.RecordBatch.from_pydict(found)
+
+    return encode
+
+
+def decode(texts: list[bytes], ids: Iterable[int]) -> str:
+    """The text of piece ids, without the space that encoding puts first."""
+    return b"".join([texts[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
 def decode_column(vocabulary: Vocabulary, ids: Column) -> Column:
@@ -209,26 +222,29 @@ def decode_column(vocabulary: Vocabulary, ids: Column) -> Column:
     texts = vocabulary.texts
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([None if ids is None else b"".join(
-                [texts[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
-                for ids in batch], dtype=object)
+            yield pd.Series([None if ids is None else decode(texts, ids.tolist())
+                             for ids in batch], dtype=object)
 
-    return decode(ids)
+    return decode_all(ids)
 
 
-def encode_texts(docs: DataFrame, model: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, verify: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to documents, replacing columns of those names.
 
     ``docs`` needs ``text``. ``model`` is the path of a SentencePiece file on
     the driver. Every text decodes to exactly itself; characters outside the
     vocabulary, the mark character included, become byte pieces. A null text
-    has null ids and count.
+    has null ids and count. With ``verify`` the ids are decoded again, and
+    ``exact`` tells whether that gave the text.
     """
-    ids = encode_column(load_vocabulary(model), F.col("text"))
-    return docs.withColumn("token_ids", ids).withColumn(
-        "n_tokens", F.when(F.col("token_ids").isNotNull(), F.size("token_ids")))
+    docs = docs.drop("token_ids", "n_tokens", *["exact"] * verify)
+    schema = T.StructType(list(docs.schema.fields)).add(
+        "token_ids", T.ArrayType(T.IntegerType())).add("n_tokens", T.IntegerType())
+    if verify:
+        schema.add("exact", T.BooleanType())
+    return docs.mapInArrow(encode_batches(load_vocabulary(model), docs.columns, verify), schema)
 
 
 def decode_texts(tokens: DataFrame, model: str) -> DataFrame:

@@ -14,7 +14,7 @@ from accrual.llm.line_dedup import remove_repeated_chunks
 from accrual.llm.mixing import mix_sources
 from accrual.llm.near_dedup import near_duplicates
 from accrual.llm.neighbours import nearest
-from accrual.llm.pieces import decode_texts, encode_texts
+from accrual.llm.pieces import encode_texts
 from accrual.llm.secrets import KINDS, find_secrets, in_words
 from accrual.llm.sharding import assign_shards
 
@@ -46,10 +46,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def text_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Every text as SentencePiece ids, and whether they decode to exactly that text."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    tokens = encode_texts(read(spark, folder, "documents").select(
-        "doc_id", F.col("text").alias("original"), "text"), model)
-    return decode_texts(tokens, model).select(
-        "doc_id", "n_tokens", "token_ids", F.col("text").eqNullSafe(F.col("original")).alias("exact"))
+    return encode_texts(read(spark, folder, "documents").select("doc_id", "text"), model, verify=True).select(
+        "doc_id", "n_tokens", "token_ids", "exact")
 
 
 def held_out() -> Column:

@@ -120,9 +120,11 @@ def test_pieces_decode_to_the_text_and_equal_the_library(spark):
     import sentencepiece
 
     texts = ["Hello  world\n", "", None, "  x ", "日本 😀 ▁", "under the understanding", "a" * 50]
-    tokens = encode_texts(documents(spark, texts), MODEL)
+    tokens = encode_texts(documents(spark, texts), MODEL, verify=True)
     found = {r.doc_id: r for r in decode_texts(tokens, MODEL).collect()}
     assert [found[k].text for k in range(len(texts))] == texts
+    assert all(found[k].exact for k in range(len(texts)))
+    assert (found[1].n_tokens, found[2].n_tokens, found[2].token_ids) == (0, None, None)
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     for k in (0, 1, 3, 5, 6):
         assert found[k].token_ids == library.encode(texts[k])
@@ -138,7 +140,8 @@ def test_unigram_search_finds_the_best_split():
                    default=0.0)
 
     every = sorted("".join("ab"[n >> k & 1] for k in range(size)) for size in range(1, 8) for n in range(2 ** size))
-    for word, ids in vocabulary.encode_sorted(every):
+    for word, packed in vocabulary.encode_sorted(every):
+        ids = np.frombuffer(packed, dtype=np.int32)
         assert "".join(names[i] for i in ids) == word
         assert sum(scores[names[i]] for i in ids) == pytest.approx(best(word))
 
