@@ -35,12 +35,12 @@ def window_counts(log: DataFrame) -> DataFrame:
     their length). One projection assigns group and window to every line, so
     the same plan serves batch and streaming input.
     """
-    lines = log.dropDuplicates()
     group = _group(F.col("route"))
+    # Other routes have no limit; as a stream, their lines must not fill the state.
+    lines = log.where(group.isNotNull()).dropDuplicates()
     seconds = _by_group(F.col("route_group"), 1)
     start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / seconds) * seconds)
-    tagged = lines.select("client", "ts", group.alias("route_group")).where(
-        F.col("route_group").isNotNull())
+    tagged = lines.select("client", "ts", group.alias("route_group"))
     tagged = tagged.select("client", "route_group", start.alias("window_start"),
                            seconds.alias("_seconds"))
     return tagged.groupBy("client", "route_group", "window_start").agg(

@@ -40,19 +40,6 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, dir).billing_txns``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
                     partition_column: str | None = None, lower: int | None = None,
                     upper: int | None = None, partitions: int = 8,
