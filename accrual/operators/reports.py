@@ -205,3 +205,22 @@ def registrar_statement(txns: DataFrame, schedules: DataFrame) -> DataFrame:
         F.col("topup_count").cast("bigint").alias("topup_count"),
         *[F.col(c).cast(MONEY_SUM).alias(c) for c in ["gross_amount", "refund_amount",
                                                       "posted_amount", "recognized_amount"]])
+
+
+def income_restatement(schedules: DataFrame) -> DataFrame:
+    """Per month, income as reported when it ended and what was recognized for it later.
+
+    A row counts as late when it was recognized after its month, or at an
+    unknown time.
+    """
+    next_month = F.add_months(F.trunc("recognition_month", "MM"), 1).cast("timestamp_ntz")
+    late = F.col("recognized_at").isNull() | (F.col("recognized_at") >= next_month)
+
+    def total(rows: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("monthly_amount"))), F.lit(0)).cast(MONEY_SUM)
+
+    return schedules.where("is_recognized").groupBy(period_label("recognition_month").alias("period")).agg(
+        total(~late).alias("reported_amount"), total(late).alias("late_amount"),
+        total(F.lit(True)).alias("current_amount"),
+        F.count_distinct(F.when(late, F.col("transaction_id"))).alias("late_transactions"),
+        F.max(F.when(late, F.col("recognized_at"))).alias("last_change"))

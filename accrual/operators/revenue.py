@@ -60,6 +60,12 @@ def revenue_schedule(deferred: DataFrame, created_at: F.Column | None = None) ->
     return out.select(*cols)
 
 
+def missing_schedules(txns: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Deferrable transactions without any schedule row."""
+    return deferrable(txns).join(
+        schedules.select(F.col("transaction_id").alias("id")), "id", "left_anti")
+
+
 def _as_date(value) -> F.Column:
     if isinstance(value, dt.datetime):
         value = value.date()

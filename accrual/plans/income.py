@@ -9,9 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from accrual.functions.dates import wall_clock
 from accrual.operators import reports, revenue
-from accrual.session import materialize
+from accrual.plans import jobs
+from accrual.session import fresh_folder, materialize
 from accrual.sources.tables import read_table
 
 # Date used by the schedule queries when no run date is given.
@@ -79,11 +82,31 @@ def revenue_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_schedule(revenue.deferrable(_txns(spark, folder)))
 
 
-def recognize_due_revenue(spark: SparkSession, folder: str,
-                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rows the nightly recognition run flags at ``as_of``."""
-    _, changed = revenue.recognize_due(_schedules(spark, folder), as_of)
-    return changed
+def append_missing_schedules(spark: SparkSession, folder: str,
+                             restored_to: dt.datetime | None = dt.datetime(2026, 1, 1),
+                             out: str | None = None, run_id: int = 1,
+                             as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write the schedules lost when the schedule table was restored from a backup.
+
+    The backup holds the rows created before ``restored_to``; None stands for
+    a table that lost nothing.
+    """
+    kept = _schedules(spark, folder)
+    if restored_to is not None:
+        kept = kept.where(F.col("created_at") < wall_clock(restored_to))
+    return jobs.schedule_job(_txns(spark, folder), kept, out or fresh_folder(spark, "schedules"),
+                             run_id, as_of).drop("created_at")
+
+
+def recognize_due_revenue(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Run the nightly recognition at ``as_of``; returns the schedule rows that it flagged."""
+    return jobs.recognition_job(_schedules(spark, folder), out or fresh_folder(spark, "recognition"),
+                                run_id, as_of, read_table(spark, folder, "audit_logs"))
+
+
+def income_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.income_restatement(_schedules(spark, folder))
 
 
 def recognition_backfill(spark: SparkSession, folder: str,

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accrual.functions.dates import wall_clock
 from accrual.operators import audit, intake, logins, mappings, posting, revenue
 from accrual.operators.feeds import upgrade_legacy
 from accrual.schemas import MAX_ATTEMPTS, SCHEDULE_COLUMNS, TXN_COLUMNS
@@ -143,6 +144,26 @@ def recognition_job(schedules: DataFrame, out: str, run_id: int, as_of: dt.datet
     return changed
 
 
+def schedule_job(txns: DataFrame, schedules: DataFrame, out: str, run_id: int,
+                 as_of: dt.datetime) -> DataFrame:
+    """Append the whole schedule of each deferrable transaction that has no schedule row.
+
+    Rows of other runs below ``out`` count as well, so a transaction gets its
+    schedule once, whichever job writes it. Returns the appended rows.
+    """
+    location, job = table(out, "revenue_schedules"), "backfill"
+    present = schedules.select("transaction_id")
+    written = runs_if_any(txns.sparkSession, location)
+    if written is not None:
+        present = present.unionByName(written.where(
+            (F.col("job") != job) | (F.col("run_id") != run_id)).select("transaction_id"))
+    added = materialize(revenue.revenue_schedule(
+        revenue.missing_schedules(txns, present), wall_clock(as_of)).select(*SCHEDULE_COLUMNS),
+        "added-schedules")
+    write_run(added, location, run_id, job)
+    return added
+
+
 def mapping_job(edits: DataFrame, mapping_table: DataFrame, out: str, run_id: int,
                 trail: DataFrame | None = None) -> DataFrame:
     """Apply mapping edits; writes the new table, conflicts and events."""

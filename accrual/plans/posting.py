@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrual.operators import posting
+from accrual.plans import jobs
 from accrual.schemas import MAX_ATTEMPTS
 from accrual.session import fresh_folder
 from accrual.sources.sinks import read_runs, write_run
@@ -54,10 +55,15 @@ def mark_failed(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_A
         "id", "sync_status", "retry_count", "last_error", "updated_at")
 
 
-def post_transactions(spark: SparkSession, folder: str,
-                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """New state of every pending transaction after one posting attempt."""
-    return posting.attempt_states(assessed_pending(spark, folder), as_of)
+def post_transactions(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Give every pending transaction one posting attempt; returns the new states.
+
+    Documents, schedules, states and audit events are written below ``out``,
+    a new folder unless given.
+    """
+    return jobs.post_job(*_inputs(spark, folder), out or fresh_folder(spark, "posting"), run_id, as_of,
+                         trail=read_table(spark, folder, "audit_logs"))
 
 
 def retry_queue(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -66,17 +72,20 @@ def retry_queue(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMP
 
 def retry_failed_transactions(spark: SparkSession, folder: str,
                               as_of: dt.datetime = DEFAULT_AS_OF,
-                              max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The sweep: one more attempt for every queued failed transaction."""
-    txns, mappings, errors = _inputs(spark, folder)
-    assessed = posting.attempt(posting.retry_queue(txns, max_attempts), mappings, errors)
-    return posting.attempt_states(assessed, as_of, max_attempts)
+                              max_attempts: int = MAX_ATTEMPTS,
+                              out: str | None = None, run_id: int = 1) -> DataFrame:
+    """The sweep: one more attempt for every queued failed transaction, written like a posting run."""
+    return jobs.retry_job(*_inputs(spark, folder), out or fresh_folder(spark, "retries"), run_id, as_of,
+                          max_attempts, read_table(spark, folder, "audit_logs"))
 
 
 def requeue_transactions(spark: SparkSession, folder: str,
-                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return posting.requeue(read_table(spark, folder, "billing_txns"),
-                           read_table(spark, folder, "retry_requests"), as_of)
+                         as_of: dt.datetime = DEFAULT_AS_OF,
+                         out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Apply manual retry requests and write the new states; returns each request's outcome."""
+    return jobs.requeue_job(read_table(spark, folder, "billing_txns"),
+                            read_table(spark, folder, "retry_requests"),
+                            out or fresh_folder(spark, "requeue"), run_id, as_of)
 
 
 def retry_until_settled(spark: SparkSession, folder: str,

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accrual.operators import feeds
+from accrual.operators import feeds, reconciliation
 from accrual.schemas import FEED_COLUMNS
 from accrual.sources.tables import read_table
 
@@ -88,3 +88,14 @@ def upgrade_legacy_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_vat_summary(spark: SparkSession, folder: str) -> DataFrame:
     """VAT collected on posted top-ups per month, with the effective rate."""
     return feeds.monthly_vat_summary(_txns(spark, folder))
+
+
+def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents exported by the ledger and the stored transactions disagree."""
+    return reconciliation.ledger_reconciliation(_txns(spark, folder),
+                                                read_table(spark, folder, "ledger_documents"))
+
+
+def audit_trail_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose audit trail misses events or tells of a double posting."""
+    return reconciliation.audit_trail_check(_txns(spark, folder), read_table(spark, folder, "audit_logs"))

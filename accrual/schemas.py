@@ -92,6 +92,9 @@ TABLES: dict[str, T.StructType] = {
         "account_name string, is_active boolean, actor string, ip_address string, "
         "submitted_at timestamp_ntz"),
     "ledger_errors": _struct("id bigint, error string"),
+    "ledger_documents": _struct(
+        "document_id bigint, reference string, doc_date timestamp_ntz, total_incl decimal(18,2), "
+        "total_tax decimal(18,2), total_excl decimal(18,2), created_at timestamp_ntz"),
     "retry_requests": _struct("id bigint, requested_by string, requested_at timestamp_ntz"),
     "access_log": _struct(
         "ts timestamp, client string, route string, method string, status_code int"),
