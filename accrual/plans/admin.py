@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from accrual.operators import audit, feeds, limits, logins, mappings, posting, revenue
 from accrual.operators import intake as intake_ops
+from accrual.plans import jobs
 from accrual.plans.intake import checked
 from accrual.schemas import TABLES
 from accrual.session import fresh_folder
@@ -58,13 +59,19 @@ def classify_logins(spark: SparkSession, folder: str) -> DataFrame:
     return _classified(spark, folder).drop("ip_address")
 
 
-def last_logins(spark: SparkSession, folder: str) -> DataFrame:
-    return logins.last_logins(read_table(spark, folder, "app_users"), _classified(spark, folder))
+def _login_job(spark: SparkSession, folder: str, out: str | None, run_id: int) -> DataFrame:
+    return jobs.login_job(read_table(spark, folder, "login_attempts"), read_table(spark, folder, "app_users"),
+                          out or fresh_folder(spark, "sign-ins"), run_id, read_table(spark, folder, "audit_logs"))
 
 
-def process_logins(spark: SparkSession, folder: str) -> DataFrame:
-    """One audit event per logged sign-in attempt."""
-    return logins.login_events(_classified(spark, folder))
+def last_logins(spark: SparkSession, folder: str, out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Write the users with their latest sign-in; returns each user's time."""
+    return logins.last_logins(read_table(spark, folder, "app_users"), _login_job(spark, folder, out, run_id))
+
+
+def process_logins(spark: SparkSession, folder: str, out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Run the sign-in job; returns the audit event of every logged attempt."""
+    return logins.login_events(_login_job(spark, folder, out, run_id))
 
 
 def failed_login_summary(spark: SparkSession, folder: str) -> DataFrame:

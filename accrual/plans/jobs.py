@@ -74,12 +74,10 @@ def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: in
     known = materialize(intake.stored_refs(stored_txns, checked), "known-refs")
     new_rows = materialize(intake.new_transactions(intake.dedup(checked, stored_txns, known)),
                            "new-transactions")
-    receipts = intake.receipts(checked, stored_txns, known)
-    write_run(receipts, table(out, "receipts"), run_id)
-    rejected = receipts.where(F.col("outcome") == "rejected").join(
-        checked.select("request_seq", "position", "received_at", "raw_payload"),
-        ["request_seq", "position"], "left")
-    write_run(rejected, table(out, "quarantine"), run_id)
+    sent = ("received_at", "raw_payload")
+    outcomes = intake.receipts(checked, stored_txns, known, sent)
+    write_run(outcomes.drop(*sent), table(out, "receipts"), run_id)
+    write_run(outcomes.where(F.col("outcome") == "rejected"), table(out, "quarantine"), run_id)
     _append_events(audit.received_events(new_rows), trail, out, run_id, "ingest")
     write_run(new_rows, table(out, "billing_txns"), run_id)
     return new_rows

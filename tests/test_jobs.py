@@ -55,6 +55,15 @@ def test_ingest_replay_and_split_runs(spark, medium, tmp_path):
     assert events.select("id").distinct().count() == events.count() == again.count()
 
 
+def test_refused_batches_are_kept_whole(spark, medium, tmp_path):
+    body = '{"transactions": []}'
+    requests = spark.createDataFrame([(1, AS_OF, "192.0.2.1", True, body), (2, AS_OF, "192.0.2.1", True, "{")],
+                                     read_table(spark, medium, "topup_requests").schema)
+    jobs.ingest_job(requests, read_table(spark, medium, "billing_txns"), str(tmp_path), 1)
+    assert rows(read_runs(spark, str(tmp_path / "quarantine")), "request_seq", "received_at", "raw_payload") == [
+        (1, AS_OF, body), (2, AS_OF, "{")]
+
+
 def test_posting_replay_writes_one_document_each(spark, medium, tmp_path):
     txns = read_table(spark, medium, "billing_txns")
     maps = read_table(spark, medium, "registrar_mappings")
