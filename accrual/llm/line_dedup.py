@@ -1,8 +1,8 @@
 """Removal of passages that repeat across documents, as runs of whole lines.
 
-Each text is cut into chunks of lines. Where a cut falls depends only on the
-two lines before it, so a passage is cut alike wherever it stands. Of a chunk of
-several lines that occurs more than once, the first occurrence stays.
+Every two neighbouring lines are looked up among all earlier ones, so a repeated
+passage is found from its first line to its last, wherever it stands and whatever
+surrounds it. Its first occurrence stays.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from accrual.session import materialize
 
-# One line in so many ends a chunk, on average.
-LINES_PER_CHUNK = 3
 # Up to so many rows are sent to every executor; more are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -30,48 +28,52 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def chunks(text: Column) -> Column:
-    """The text's chunks in order, as an array of their lines joined again."""
+def line_pairs(text: Column) -> Column:
+    """Neighbouring lines as structs: numbers of the first and the second, and both joined.
 
-    def ends(hashes: Column) -> Column:
-        """Numbers of the lines that end a chunk; the hash rolls over two lines."""
-        rolling = lambda k: F.xxhash64(F.get(hashes, k - 2), F.get(hashes, k - 1))
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda k: (
-            k == F.size(hashes)) | (k > 1) & (F.pmod(rolling(k), F.lit(LINES_PER_CHUNK)) == 0))
+    Blank lines don't count: the lines around them are neighbours.
+    """
+    lines = F.transform(F.split(text, "\n", -1), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    return with_value(F.filter(lines, lambda row: row["line"].rlike(r"\S")), lambda filled: F.transform(
+        F.slice(filled, 2, F.greatest(F.size(filled) - 1, F.lit(0))), lambda row, k: F.struct(
+            F.get(filled, k)["at"].alias("start"), row["at"].alias("end"),
+            F.concat(F.get(filled, k)["line"], F.lit("\n"), row["line"]).alias("lines"))))
 
-    def joined(lines: Column, last: Column) -> Column:
-        start = lambda k: F.coalesce(F.get(last, k - 1), F.lit(0))
-        return F.transform(last, lambda end, k: F.array_join(
-            F.slice(lines, start(k) + 1, end - start(k)), "\n"))
 
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    return with_value(lines, lambda held: with_value(
-        with_value(F.transform(held, lambda line: F.xxhash64(line)), ends),
-        lambda last: joined(held, last)))
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines of these numbers; empty if only blank lines are left."""
+    rest = with_value(F.split(text, "\n", -1), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda at: F.get(lines, at)), "\n"))
+    return with_value(rest, lambda left: F.when(left.rlike(r"\S"), left).otherwise(""))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The documents without the chunks of two or more lines that occurred before.
+    """The documents without the passages of two or more lines that occurred before.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns its columns with the new
-    text and ``removed_chunks``, which replaces a column of that name. The
-    first occurrence is the one with the smallest doc_id, then the earliest in
-    its text. Chunks are compared byte by byte; equal hashes are not enough.
-    Lines are parted by line feeds. A document whose chunks all go has an empty
-    text; a null text stays null. Rows with the same id must hold the same text.
+    text and ``removed_chunks``, the number of runs of lines that went, which
+    replaces a column of that name. The first occurrence is the one with the
+    smallest doc_id, then the earliest in its text. Lines are compared byte by
+    byte; equal hashes are not enough. They are parted by line feeds, and blank
+    ones neither make a passage nor part one. A document of which nothing else
+    is left has an empty text, as has every later copy of a text of several
+    lines; a null text stays null. Rows with the same id must hold the same text.
     """
     kept = [c for c in docs.columns if c != "removed_chunks"]
-    cut = docs.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("at", "chunk")).where(
-        F.contains("chunk", F.lit("\n"))).withColumn("hash", F.xxhash64("chunk"))
-    repeated = materialize(cut.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    found = materialize(cut.join(by_size(repeated), "hash", "left_semi"), "repeated-chunks")
-    first = materialize(found.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "at", "chunk")).alias("first")), "first-chunks")
-    removed = materialize(found.join(first, "hash").where(
-        (F.col("chunk") == F.col("first.chunk"))
-        & (F.struct("doc_id", "at") > F.struct("first.doc_id", "first.at"))).groupBy("doc_id").agg(
-        F.collect_set("at").alias("_removed")), "removed-chunks")
-    rest = F.filter(chunks(F.col("text")), lambda _, at: ~F.array_contains("_removed", at))
+    pairs = docs.select("doc_id", F.explode(line_pairs(F.col("text"))).alias("pair")).select(
+        "doc_id", "pair.*").withColumn("hash", F.xxhash64("lines"))
+    repeated = materialize(pairs.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+    found = materialize(pairs.join(by_size(repeated), "hash", "left_semi").drop("hash"), "repeated-pairs")
+    first = materialize(found.groupBy("lines").agg(
+        F.min(F.struct("doc_id", "start", "end")).alias("first")), "first-pairs")
+    # Where a line follows itself, a pair can overlap its first occurrence, which stays whole.
+    begin = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest(
+        F.col("start"), F.col("first.end") + 1)).otherwise(F.col("start"))
+    removed = materialize(found.join(first, "lines").where(
+        F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start")).groupBy("doc_id").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence(begin, "end")))).alias("_removed")), "removed-lines")
+    runs = F.size(F.array_except("_removed", F.transform("_removed", lambda at: at + 1)))
     return docs.select(*kept).join(by_size(removed), "doc_id", "left").withColumn(
-        "text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    ).withColumn("removed_chunks", F.coalesce(F.size("_removed"), F.lit(0))).select(*kept, "removed_chunks")
+        "text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
+            without_lines(F.col("text"), F.col("_removed")))
+    ).withColumn("removed_chunks", F.coalesce(runs, F.lit(0))).select(*kept, "removed_chunks")
