@@ -28,7 +28,7 @@ STRONG = [
     ("hex", r"[0-9a-f]+", 0, 16, True),
 ]
 WEAK = [
-    ("key", r"(?<![A-Za-z0-9+/=])(?=[^\s]{0,39}[A-Z])(?=[^\s]{0,39}[a-z])(?=[^\s]{0,39}[0-9])"
+    ("key", r"(?<![A-Za-z0-9+/])(?=[^\s]{0,39}[A-Z])(?=[^\s]{0,39}[a-z])(?=[^\s]{0,39}[0-9])"
             r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40, True),
     ("account", r"""(?i:client_?id|user_?name|user|login|account)["']?\x20*[:=]\x20*["']?"""
                 r"""([A-Za-z0-9_.@-]+)""", 1, 3, False),
