@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.session import materialize
@@ -60,7 +60,7 @@ def argument_problems(name: Column, arguments: Column, tools: Tools) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Tools) -> DataFrame:
-    """One row per call, with its result, and per result without a call.
+    """One row per call, with its result, and per result that belongs to no call.
 
     ``calls`` needs conv_id, turn, call_id, name, arguments (JSON text) and
     needs (array of call ids); ``results`` needs conv_id, call_id and content.
@@ -70,20 +70,25 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Tools) -> DataF
     Returns conv_id, turn, step, call_id, problems, and the messages
     ``call_json`` and ``result_json`` in canonical form: keys sorted, no white
     space, numbers in shortest form. Of several results with one id the
-    smallest content counts; calls that share an id share its result. Calls
-    and results without an id are linked with nothing.
+    smallest content is linked, and each other one is a row with the problem
+    ``repeated result``; calls that share an id share its result. Calls and
+    results without an id are linked with nothing.
     """
-    answers = results.groupBy(*KEY).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    results = results.select(*KEY, "content", F.lit(True).alias("answered"))
+    with_id = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    answers = results.where(with_id).withColumn("nth", F.row_number().over(
+        Window.partitionBy(*KEY).orderBy("content")))
     steps = call_order(calls.where("call_id is not null and conv_id is not null"))
     asked = calls.select(*KEY, "turn", "name", F.try_parse_json("arguments").alias("arguments"), "needs").join(
-        steps, KEY, "left").withColumn("called", F.lit(True))
-    linked = asked.join(answers.hint("shuffle_hash"), KEY, "full")
+        steps, KEY, "left").withColumn("called", F.lit(True)).withColumn("nth", F.lit(1))
+    linked = asked.join(answers.hint("shuffle_hash"), [*KEY, "nth"], "full").unionByName(
+        results.where(~with_id), allowMissingColumns=True)
     called, answered = F.col("called").isNotNull(), F.col("answered").isNotNull()
     problems = F.when(called, F.concat(
         argument_problems(F.col("name"), F.col("arguments"), tools),
         F.when(answered, F.array().cast("array<string>")).otherwise(F.array(F.lit("no result"))),
         F.when(F.col("step").isNull(), F.array(F.lit("no order"))).otherwise(F.array().cast("array<string>")),
-    )).otherwise(F.array(F.lit("no call")))
+    )).when(F.col("nth") > 1, F.array(F.lit("repeated result"))).otherwise(F.array(F.lit("no call")))
     call = F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name"))
     result = F.to_json(F.struct("content", F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id")))
     return linked.select("conv_id", "turn", "step", "call_id", problems.alias("problems"),
