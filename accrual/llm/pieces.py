@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -32,9 +33,10 @@ from pyspark.sql import types as T
 WORD = re.compile(" +[^ ]*|[^ ]+")
 # The same where no piece holds a line break, so that words end there too.
 WORD_OF_LINE = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
-# Bytes of text whose words are held at a time, and words whose pieces are remembered.
+# Bytes of text whose words are held at a time; words whose pieces are remembered, and their characters.
 CHUNK_BYTES = 4_000_000
 REMEMBERED_WORDS = 300_000
+REMEMBERED_CHARACTERS = 16_000_000
 
 
 @dataclass
@@ -68,15 +70,28 @@ class Vocabulary:
 
     def merge(self, word: str) -> tuple[list[str], int]:
         """Pieces after merging the best-scored neighbours, leftmost first, and the last joint."""
-        parts, joint = list(word), 0
-        while True:
-            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
-                     if a + b in self.scores]
-            if not pairs:
-                return parts, joint
-            k = min(pairs)[1]
-            joint = len(parts[k])
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+        parts, joint = dict(enumerate(word)), 0  # by where they start
+        before = list(range(-1, len(word)))  # where the piece that ends here starts
+        due: list[tuple[float, int, int, int]] = []
+
+        def consider(left: int) -> None:
+            right = left + len(parts[left])
+            if right < len(word) and parts[left] + parts[right] in self.scores:
+                heappush(due, (-self.scores[parts[left] + parts[right]], left, right, right + len(parts[right])))
+
+        for left in range(len(word)):
+            consider(left)
+        while due:
+            _, left, right, end = heappop(due)
+            if len(parts.get(left, "")) != right - left or len(parts.get(right, "")) != end - right:
+                continue  # one of the two was merged meanwhile
+            joint = right - left
+            parts[left] += parts.pop(right)
+            before[end] = left
+            consider(left)
+            if left:
+                consider(before[left])
+        return list(parts.values()), joint
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging leaves these two pieces side by side.
@@ -109,7 +124,7 @@ class Vocabulary:
 
     def encode_sorted(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its piece ids, packed as 32-bit numbers. ``words`` must be sorted."""
-        before, lasts, totals, found = "", [""], [0.0], [b""]
+        before, lasts, totals = "", [""], [0.0]
         for word in words:
             if self.merges and word.startswith("  "):  # runs of spaces merge at equal scores
                 yield word, b"".join(map(self.pack, self.merge(word)[0]))
@@ -117,14 +132,16 @@ class Vocabulary:
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del lasts[shared + 1:], totals[shared + 1:], found[shared + 1:]
+            del lasts[shared + 1:], totals[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 piece, total = self.last_piece(word, end, lasts, totals)
                 lasts.append(piece)
                 totals.append(total)
-                found.append(found[end - len(piece)] + (self.packed.get(piece) or self.pack(piece)))
-            before = word
-            yield word, found[-1]
+            before, path, end = word, [], len(word)
+            while end:
+                path.append(self.packed.get(lasts[end]) or self.pack(lasts[end]))
+                end -= len(lasts[end])
+            yield word, b"".join(reversed(path))
 
     def pack(self, piece: str) -> bytes:
         """The id of a piece, or those of the bytes of a character that has none."""
@@ -191,7 +208,7 @@ def encode_batches(vocabulary: Vocabulary, columns: list[str],
         for rows in (part for batch in batches for part in chunks(batch)):
             texts = rows.column("text").to_pylist()
             split = [vocabulary.word.findall(" " + text) if text else [] for text in texts]
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > REMEMBERED_WORDS or sum(map(len, known)) > REMEMBERED_CHARACTERS:
                 known.clear()
             new = set().union(*split).difference(known)
             known.update(vocabulary.encode_sorted(sorted(new)))
