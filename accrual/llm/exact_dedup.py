@@ -22,18 +22,24 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
 
 
+def unknown(groups: DataFrame, known: DataFrame) -> DataFrame:
+    """The digests, with the documents that stay for them, that ``known`` does not hold."""
+    return groups.select("digest", "keep_id").join(known.select("digest").hint("merge"), "digest", "left_anti")
+
+
 def append_new(spark: SparkSession, groups: DataFrame, index: str, buckets: int = BUCKETS) -> None:
     """Append to the index the digests it does not hold yet.
 
     Appending the same groups again adds nothing, so an interrupted batch is
     simply run again.
     """
-    fresh = groups.select("digest", "keep_id")
-    if spark.catalog.tableExists(index):
-        known = spark.table(index).select("digest").hint("merge")
-        fresh = fresh.join(known, "digest", "left_anti")
-    (fresh.repartition(buckets, "digest").write.mode("append").format("parquet")
-     .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
+    def write(rows: DataFrame) -> None:
+        (rows.write.mode("append").format("parquet")
+         .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
+
+    if not spark.catalog.tableExists(index):
+        write(groups.select("digest", "keep_id").limit(0))
+    write(unknown(groups, spark.table(index)).repartition(buckets, "digest"))
 
 
 def deduplicate(docs: DataFrame, index: str, buckets: int = BUCKETS) -> DataFrame:
