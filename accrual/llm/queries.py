@@ -17,6 +17,7 @@ from accrual.llm.neighbours import nearest
 from accrual.llm.pieces import encode_texts
 from accrual.llm.secrets import KINDS, find_secrets, in_words
 from accrual.llm.sharding import assign_shards
+from accrual.llm.token_counts import count_tokens
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,6 +51,14 @@ def text_pieces(spark: SparkSession, folder: str, model: str | None = None) -> D
         "doc_id", "n_tokens", "token_ids", "exact")
 
 
+def token_counts(spark: SparkSession, folder: str, model: str | None = None, limit: int = 4096) -> DataFrame:
+    """Size and number of tokens of every text, and whether it exceeds a context of ``limit`` tokens."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(read(spark, folder, "documents").select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
 def held_out() -> Column:
     """A quarter of the documents, chosen by id, that language models don't learn from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
