@@ -120,9 +120,9 @@ def retry_events(queued: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.lit(None).cast("string").alias("ip_address"), _ts(as_of).alias("created_at"))
 
 
-def recognition_events(changed: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One INCOME_RECOGNIZED event with the count, only when the count is above 0."""
-    counted = changed.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+def recognition_events(changed: DataFrame) -> DataFrame:
+    """One INCOME_RECOGNIZED event with the count for each run that recognized rows."""
+    counted = changed.groupBy("recognized_at").agg(F.count(F.lit(1)).alias("n"))
     return counted.select(
         F.lit("INCOME_RECOGNIZED").alias("event_type"),
         F.lit(None).cast("string").alias("entity_type"),
@@ -131,7 +131,7 @@ def recognition_events(changed: DataFrame, as_of: dt.datetime) -> DataFrame:
                  F.lit(" deferred revenue entries")).alias("description"),
         F.to_json(F.struct(F.col("n").alias("count"))).alias("metadata"),
         F.lit(SYSTEM_ACTOR).alias("performed_by"), F.lit(None).cast("string").alias("ip_address"),
-        _ts(as_of).alias("created_at"))
+        F.col("recognized_at").alias("created_at"))
 
 
 def mapping_created_events(created: DataFrame, edits: DataFrame) -> DataFrame:
@@ -147,9 +147,8 @@ def mapping_created_events(created: DataFrame, edits: DataFrame) -> DataFrame:
         "ip_address", F.col("created_at").alias("created_at"))
 
 
-def mapping_updated_events(edits: DataFrame, known_ids: DataFrame) -> DataFrame:
+def mapping_updated_events(rows: DataFrame) -> DataFrame:
     """MAPPING_UPDATED per applied update edit, by the submitting user, no address."""
-    rows = edits.where(F.col("id").isNotNull()).join(known_ids.select("id"), "id", "left_semi")
     return rows.select(
         F.lit("MAPPING_UPDATED").alias("event_type"), F.lit("mapping").alias("entity_type"),
         F.col("id").cast("string").alias("entity_id"),

@@ -113,22 +113,27 @@ def update_mappings(edits: DataFrame, mappings: DataFrame) -> DataFrame:
         value(F.col("submitted_at")).alias("updated_at"))
 
 
-def replay_edits(edits: DataFrame, mappings: DataFrame) -> DataFrame:
-    """The mapping table after applying every create and update in seq order.
+def applied_updates(edits: DataFrame, mappings: DataFrame, created: DataFrame | None = None) -> DataFrame:
+    """Updates whose mapping existed when they were submitted.
 
-    A mapping created by the log exists from its create's seq on, so only
-    updates with a larger seq reach it; stored mappings take every update.
+    Stored mappings take every update; one created by the log exists from its
+    create's seq on. ``created`` may pass the outcome of ``create_mappings``.
     """
-    created = create_mappings(edits, mappings).where(F.col("outcome") == "created").select(
-        F.col("mapping_id").alias("id"), "registrar_id", "registrar_name", "account_id",
-        "account_name", "is_active", "created_at", F.col("created_at").alias("updated_at"),
-        F.col("mapping_id").alias("_born"))
-    current = mappings.select(*MAPPING_COLUMNS, F.lit(None).cast("bigint").alias("_born")) \
-        .unionByName(created)
-    updates = edits.where(F.col("id").isNotNull()).join(
-        current.select("id", "_born"), "id", "inner").where(
-        F.col("_born").isNull() | (F.col("seq") > F.col("_born")))
-    winners = _latest_update(updates.drop("_born")).select(
+    created = create_mappings(edits, mappings) if created is None else created
+    born = mappings.select("id", F.lit(None).cast("bigint").alias("_born")).unionByName(
+        created.where(F.col("outcome") == "created").select(F.col("mapping_id").alias("id"), F.col("seq").alias("_born")))
+    return edits.where(F.col("id").isNotNull()).join(born, "id").where(
+        F.col("_born").isNull() | (F.col("seq") > F.col("_born"))).drop("_born")
+
+
+def replay_edits(edits: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The mapping table after applying every create and update in seq order."""
+    created = create_mappings(edits, mappings)
+    current = mappings.select(*MAPPING_COLUMNS).unionByName(
+        created.where(F.col("outcome") == "created").select(
+            F.col("mapping_id").alias("id"), "registrar_id", "registrar_name", "account_id",
+            "account_name", "is_active", "created_at", F.col("created_at").alias("updated_at")))
+    winners = _latest_update(applied_updates(edits, mappings, created)).select(
         "id", *[F.col(c).alias(f"_new_{c}") for c in
                 ["registrar_name", "account_id", "account_name", "is_active", "submitted_at"]],
         F.lit(True).alias("_updated"))

@@ -100,6 +100,26 @@ def recognize_due(schedules: DataFrame, as_of: dt.datetime) -> tuple[DataFrame,
     return updated, changed
 
 
+def recognize_by_firings(schedules: DataFrame, firings: DataFrame) -> DataFrame:
+    """Rows that firings of the nightly recognition change, as each leaves them.
+
+    ``firings`` needs ``run_id`` and ``run_at``. An unrecognized row is taken by
+    the first firing on or after its month, so one call equals the firings run
+    one by one. Only the distinct months (a calendar's worth of rows) meet the
+    firings, in one ordered pass; schedule rows then look up their month.
+    """
+    waiting = schedules.where(~F.col("is_recognized"))
+    days = waiting.select(F.col("recognition_month").alias("day")).distinct().select(
+        "day", F.lit(None).cast("timestamp_ntz").alias("run_at")).unionByName(
+        firings.select(F.to_date("run_at").alias("day"), "run_at"))
+    onwards = Window.orderBy("day").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    stamps = days.select(F.col("day").alias("recognition_month"), F.col("run_at").isNull().alias("_month"),
+                         F.min("run_at").over(onwards).alias("_stamp")).where("_month and _stamp is not null")
+    return waiting.join(stamps, "recognition_month").select(*[
+        F.lit(True).alias(c) if c == "is_recognized" else F.col("_stamp").alias(c) if c == "recognized_at"
+        else F.col(c) for c in SCHEDULE_COLUMNS])
+
+
 def recognition_backfill(schedules: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """What a nightly run on each day from start to end would recognize.
 

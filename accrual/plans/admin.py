@@ -35,14 +35,24 @@ def attach_account_names(spark: SparkSession, folder: str) -> DataFrame:
                                          read_table(spark, folder, "ledger_accounts"))
 
 
-def create_mappings(spark: SparkSession, folder: str) -> DataFrame:
-    return mappings.create_mappings(read_table(spark, folder, "mapping_edits"),
-                                    read_table(spark, folder, "registrar_mappings"))
+def _mapping_job(spark: SparkSession, folder: str, edits: DataFrame, out: str | None, run_id: int) -> DataFrame:
+    """Write the mapping table after these edits; returns it as it was before."""
+    stored = read_table(spark, folder, "registrar_mappings")
+    jobs.mapping_job(edits, stored, out or fresh_folder(spark, "mappings"), run_id,
+                     read_table(spark, folder, "audit_logs"))
+    return stored
 
 
-def update_mappings(spark: SparkSession, folder: str) -> DataFrame:
-    return mappings.update_mappings(read_table(spark, folder, "mapping_edits"),
-                                    read_table(spark, folder, "registrar_mappings"))
+def create_mappings(spark: SparkSession, folder: str, out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Write the mappings created by the submitted creates; returns each one's outcome."""
+    edits = read_table(spark, folder, "mapping_edits").where("id is null")
+    return mappings.create_mappings(edits, _mapping_job(spark, folder, edits, out, run_id))
+
+
+def update_mappings(spark: SparkSession, folder: str, out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Write the mapping table after the submitted updates; returns each edited id's outcome."""
+    edits = read_table(spark, folder, "mapping_edits").where("id is not null")
+    return mappings.update_mappings(edits, _mapping_job(spark, folder, edits, out, run_id))
 
 
 def replay_mapping_edits(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,15 +146,14 @@ def audit_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     retry_assessed = posting.attempt(queued, mapping_table, errors)
     _, recognized = revenue.recognize_due(read_table(spark, folder, "revenue_schedules"), as_of)
     created = mappings.create_mappings(edits, mapping_table)
-    current = mappings.replay_edits(edits, mapping_table)
     events = audit.union_events(
         audit.received_events(new_rows),
         audit.posting_events(pending_assessed, posting.attempt_states(pending_assessed, as_of), as_of),
         audit.retry_events(queued, as_of),
         audit.posting_events(retry_assessed, posting.attempt_states(retry_assessed, as_of), as_of),
-        audit.recognition_events(recognized, as_of),
+        audit.recognition_events(recognized),
         audit.mapping_created_events(created, edits),
-        audit.mapping_updated_events(edits, current.select("id")),
+        audit.mapping_updated_events(mappings.applied_updates(edits, mapping_table, created)),
         logins.login_events(_classified(spark, folder)).drop("attempt_id"),
     )
     trail = read_table(spark, folder, "audit_logs")

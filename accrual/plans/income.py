@@ -78,8 +78,13 @@ def deferrable_transactions(spark: SparkSession, folder: str) -> DataFrame:
         "top_up_date")
 
 
-def revenue_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.revenue_schedule(revenue.deferrable(_txns(spark, folder)))
+def revenue_schedule(spark: SparkSession, folder: str, out: str | None = None, run_id: int = 1,
+                     as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write the schedule of every deferrable transaction, once each; returns the months written."""
+    rows = jobs.schedule_job(_txns(spark, folder), _schedules(spark, folder).limit(0),
+                             out or fresh_folder(spark, "schedules"), run_id, as_of)
+    return rows.select("transaction_id", "recognition_month", *[
+        c for c in rows.columns if c not in ("transaction_id", "recognition_month", "created_at")])
 
 
 def append_missing_schedules(spark: SparkSession, folder: str,

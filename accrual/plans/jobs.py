@@ -3,11 +3,10 @@ and sign-ins.
 
 Each job reads its inputs, computes its outcome once (materialized in the
 shared checkpoint folder, so several outputs read the same rows), and writes
-every output as the ``run_id`` partition of its table below ``out``. Running a
-job again with the same ``run_id`` rewrites the same rows, so a crashed or
-repeated run never duplicates a transaction, document, schedule or event.
-Outputs are written in dependency order with the transactions' new states
-last, so an interrupted run is simply run again.
+every output as its run's partition of a table below ``out``. The tables of a
+run become visible together when it finishes (``accrual.sources.runs``).
+``run_id`` names the run: running a job again under a finished name writes
+nothing and returns what was stored; a stopped run is simply run again.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,39 +22,27 @@ from accrual.operators import audit, intake, logins, mappings, posting, revenue
 from accrual.operators.feeds import upgrade_legacy
 from accrual.schemas import MAX_ATTEMPTS, SCHEDULE_COLUMNS, TXN_COLUMNS
 from accrual.session import materialize
-from accrual.sources.sinks import read_runs, write_run
+from accrual.sources.runs import Run, begin, finished_rows
 
 
 def table(out: str, name: str) -> str:
     return os.path.join(out, name)
 
 
-def _append_events(events: DataFrame, trail: DataFrame | None, out: str, run_id: int,
-                   job: str) -> None:
-    """Append events with ids above every id of the stored trail and of all other runs."""
-    spark = events.sparkSession
-    tops = []
-    if trail is not None:
-        tops.append(trail.agg(F.max("id")).first()[0])
-    earlier = runs_if_any(spark, table(out, "audit_logs"))
-    if earlier is not None:
-        earlier = earlier.where((F.col("job") != job) | (F.col("run_id") != run_id))
-        tops.append(earlier.agg(F.max("id")).first()[0])
-    tops = [t for t in tops if t is not None]
-    first_id = max(tops) + 1 if tops else 1
-    write_run(audit.with_new_ids(audit.stored_form(events), first_id),
-              table(out, "audit_logs"), run_id, job)
-
+def _finish_with_events(run: Run, events: DataFrame, trail: DataFrame | None) -> None:
+    """Append events above every stored id and finish the run.
 
-def runs_if_any(spark, location: str, before: int | None = None) -> DataFrame | None:
-    """Rows of earlier runs of an output table, or None before its first run."""
-    try:
-        return read_runs(spark, location, before)
-    except AnalysisException:
-        return None
+    The log keeps the last id, so only the first run in a folder looks through
+    the stored trail.
+    """
+    first = run.next_audit_id
+    if first is None:
+        first = 1 if trail is None else (trail.agg(F.max("id")).head()[0] or 0) + 1
+    run.write(audit.with_new_ids(audit.stored_form(events), first), "audit_logs")
+    run.finish(run.rows("audit_logs").agg(F.max("id")).head()[0] or first - 1)
 
 
-def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: int,
+def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: int | str,
                strict: bool = False, trail: DataFrame | None = None) -> DataFrame:
     """Check, dedup and append landed requests; returns the appended rows.
 
@@ -64,140 +50,165 @@ def ingest_job(requests: DataFrame, stored_txns: DataFrame, out: str, run_id: in
     payload and batch element), ``quarantine`` (rejected ones with all their
     codes and raw text) and ``audit_logs`` (TRANSACTION_RECEIVED per new row).
     References stored before are those of ``stored_txns`` and of the rows
-    appended by earlier runs, never this run's own rows, so a replay sees the
-    same state as the first attempt.
+    appended by finished runs.
     """
-    earlier = runs_if_any(requests.sparkSession, table(out, "billing_txns"), before=run_id)
+    run = begin(requests.sparkSession, out, "ingest", run_id)
+    if run.is_finished:
+        return run.rows("billing_txns")
+    earlier = finished_rows(run.spark, out, "billing_txns")
     if earlier is not None:
         stored_txns = stored_txns.select("source_ref").unionByName(earlier.select("source_ref"))
     checked = materialize(intake.checked_elements(requests, strict), "checked-elements")
     known = materialize(intake.stored_refs(stored_txns, checked), "known-refs")
-    new_rows = materialize(intake.new_transactions(intake.dedup(checked, stored_txns, known)),
-                           "new-transactions")
+    run.write(intake.new_transactions(intake.dedup(checked, stored_txns, known)), "billing_txns")
+    new_rows = run.rows("billing_txns")
     sent = ("received_at", "raw_payload")
     outcomes = intake.receipts(checked, stored_txns, known, sent)
-    write_run(outcomes.drop(*sent), table(out, "receipts"), run_id)
-    write_run(outcomes.where(F.col("outcome") == "rejected"), table(out, "quarantine"), run_id)
-    _append_events(audit.received_events(new_rows), trail, out, run_id, "ingest")
-    write_run(new_rows, table(out, "billing_txns"), run_id)
+    run.write(outcomes.drop(*sent), "receipts")
+    run.write(outcomes.where(F.col("outcome") == "rejected"), "quarantine")
+    _finish_with_events(run, audit.received_events(new_rows), trail)
     return new_rows
 
 
-def _post(assessed: DataFrame, out: str, run_id: int, as_of: dt.datetime,
-          max_attempts: int, extra_events: DataFrame | None, trail: DataFrame | None,
-          job: str) -> DataFrame:
-    assessed = materialize(assessed, "posting-attempts")
-    states = materialize(posting.attempt_states(assessed, as_of, max_attempts), "posting-states")
-    write_run(posting.ledger_documents(assessed), table(out, "ledger_documents"), run_id, job)
-    write_run(posting.post_schedules(assessed, as_of), table(out, "revenue_schedules"), run_id, job)
+def _post(run: Run, queued: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame,
+          as_of: dt.datetime, max_attempts: int, trail: DataFrame | None,
+          schedules: DataFrame | None) -> DataFrame:
+    """One attempt for every queued row without a ledger document, and all it leads to."""
+    queued = without_document(queued, run.out)
+    assessed = materialize(posting.attempt(queued, mapping_table, ledger_errors), "posting-attempts")
+    run.write(posting.attempt_states(assessed, as_of, max_attempts), "transaction_states")
+    states = run.rows("transaction_states")
+    run.write(posting.ledger_documents(assessed), "ledger_documents")
+    due = posting.post_schedules(assessed, as_of)
+    if schedules is not None:
+        due = due.join(schedules.select("transaction_id", "recognition_month"),
+                       ["transaction_id", "recognition_month"], "left_anti")
+    run.write(due.select(*SCHEDULE_COLUMNS), "revenue_schedules")
     events = audit.posting_events(assessed, states, as_of)
-    if extra_events is not None:
-        events = audit.union_events(extra_events, events)
-    _append_events(events, trail, out, run_id, job)
-    write_run(states, table(out, "transaction_states"), run_id, job)
+    if run.job == "retry":
+        events = audit.union_events(audit.retry_events(assessed, as_of), events)
+    _finish_with_events(run, events, trail)
     return states
 
 
-def without_document(txns: DataFrame, out: str, run_id: int, job: str) -> DataFrame:
-    """The transactions that no other run has written a ledger document for."""
-    written = runs_if_any(txns.sparkSession, table(out, "ledger_documents"))
+def without_document(txns: DataFrame, out: str) -> DataFrame:
+    """The transactions that no finished run has written a ledger document for.
+
+    Of all documents, only ids that occur in ``txns`` reach the join.
+    """
+    written = finished_rows(txns.sparkSession, out, "ledger_documents")
     if written is None:
         return txns
-    others = written.where((F.col("job") != job) | (F.col("run_id") != run_id))
-    return txns.join(others.select(F.col("ledger_id").alias("id")), "id", "left_anti")
+    known = written.select(F.col("ledger_id").alias("id")).join(txns.select("id"), "id", "left_semi")
+    return txns.join(known, "id", "left_anti")
 
 
 def post_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame, out: str,
-             run_id: int, as_of: dt.datetime, max_attempts: int = MAX_ATTEMPTS,
-             trail: DataFrame | None = None) -> DataFrame:
+             run_id: int | str, as_of: dt.datetime, max_attempts: int = MAX_ATTEMPTS,
+             trail: DataFrame | None = None, schedules: DataFrame | None = None) -> DataFrame:
     """One posting attempt for every pending row; returns their new states.
 
     Writes ``ledger_documents`` (header and line in one row per document),
-    ``revenue_schedules`` for deferrable successes, ``audit_logs`` and
-    ``transaction_states``. Processing rows are not picked up, nor are those
-    that an earlier run wrote a document for.
+    ``revenue_schedules`` for deferrable successes (without the months that
+    ``schedules`` already holds), ``audit_logs`` and ``transaction_states``.
+    Processing rows are not picked up, nor are those that an earlier run wrote a
+    document for.
     """
-    waiting = without_document(posting.pending(txns), out, run_id, "post")
-    assessed = posting.attempt(waiting, mapping_table, ledger_errors)
-    return _post(assessed, out, run_id, as_of, max_attempts, None, trail, "post")
+    run = begin(txns.sparkSession, out, "post", run_id)
+    return run.rows("transaction_states") if run.is_finished else _post(
+        run, posting.pending(txns), mapping_table, ledger_errors, as_of, max_attempts, trail, schedules)
 
 
 def retry_job(txns: DataFrame, mapping_table: DataFrame, ledger_errors: DataFrame, out: str,
-              run_id: int, as_of: dt.datetime, max_attempts: int = MAX_ATTEMPTS,
-              trail: DataFrame | None = None) -> DataFrame:
+              run_id: int | str, as_of: dt.datetime, max_attempts: int = MAX_ATTEMPTS,
+              trail: DataFrame | None = None, schedules: DataFrame | None = None) -> DataFrame:
     """The periodic sweep: RETRY_TRIGGERED and one more attempt per queued row."""
-    queued = without_document(posting.retry_queue(txns, max_attempts), out, run_id, "retry")
-    assessed = posting.attempt(queued, mapping_table, ledger_errors)
-    return _post(assessed, out, run_id, as_of, max_attempts, audit.retry_events(queued, as_of),
-                 trail, "retry")
+    run = begin(txns.sparkSession, out, "retry", run_id)
+    return run.rows("transaction_states") if run.is_finished else _post(
+        run, posting.retry_queue(txns, max_attempts), mapping_table, ledger_errors, as_of, max_attempts,
+        trail, schedules)
 
 
-def recognition_job(schedules: DataFrame, out: str, run_id: int, as_of: dt.datetime,
+def recognition_job(schedules: DataFrame, out: str, run_id: int | str, as_of: dt.datetime,
                     trail: DataFrame | None = None) -> DataFrame:
     """Nightly recognition; writes the changed schedule rows and one event."""
-    _, changed = revenue.recognize_due(schedules, as_of)
-    changed = materialize(changed, "recognized")
-    _append_events(audit.recognition_events(changed, as_of), trail, out, run_id, "recognition")
-    write_run(changed, table(out, "recognized_schedules"), run_id)
-    return changed
+    firing = schedules.sparkSession.range(1).select(F.lit(0).cast("long").alias("run_id"),
+                                                    wall_clock(as_of).alias("run_at"))
+    return recognition_runs_job(schedules, firing, out, run_id, trail)
+
+
+def recognition_runs_job(schedules: DataFrame, firings: DataFrame, out: str, run_id: int | str,
+                         trail: DataFrame | None = None) -> DataFrame:
+    """Several firings of the nightly recognition in one run, each with its own time and event.
+
+    Writes ``recognized_schedules``, the schedule rows as changed by the first
+    firing on or after their month.
+    """
+    run = begin(schedules.sparkSession, out, "recognition", run_id)
+    if not run.is_finished:
+        run.write(revenue.recognize_by_firings(schedules, firings), "recognized_schedules")
+        _finish_with_events(run, audit.recognition_events(run.rows("recognized_schedules")), trail)
+    return run.rows("recognized_schedules")
 
 
-def schedule_job(txns: DataFrame, schedules: DataFrame, out: str, run_id: int,
+def schedule_job(txns: DataFrame, schedules: DataFrame, out: str, run_id: int | str,
                  as_of: dt.datetime) -> DataFrame:
     """Append the whole schedule of each deferrable transaction that has no schedule row.
 
     Rows of other runs below ``out`` count as well, so a transaction gets its
     schedule once, whichever job writes it. Returns the appended rows.
     """
-    location, job = table(out, "revenue_schedules"), "backfill"
+    run = begin(txns.sparkSession, out, "backfill", run_id)
+    if run.is_finished:
+        return run.rows("revenue_schedules")
     present = schedules.select("transaction_id")
-    written = runs_if_any(txns.sparkSession, location)
+    written = finished_rows(run.spark, out, "revenue_schedules")
     if written is not None:
-        present = present.unionByName(written.where(
-            (F.col("job") != job) | (F.col("run_id") != run_id)).select("transaction_id"))
-    added = materialize(revenue.revenue_schedule(
-        revenue.missing_schedules(txns, present), wall_clock(as_of)).select(*SCHEDULE_COLUMNS),
-        "added-schedules")
-    write_run(added, location, run_id, job)
-    return added
+        present = present.unionByName(written.select("transaction_id"))
+    run.write(revenue.revenue_schedule(revenue.missing_schedules(txns, present), wall_clock(as_of)).select(
+        *SCHEDULE_COLUMNS), "revenue_schedules")
+    run.finish()
+    return run.rows("revenue_schedules")
 
 
-def mapping_job(edits: DataFrame, mapping_table: DataFrame, out: str, run_id: int,
+def mapping_job(edits: DataFrame, mapping_table: DataFrame, out: str, run_id: int | str,
                 trail: DataFrame | None = None) -> DataFrame:
     """Apply mapping edits; writes the new table, conflicts and events."""
+    run = begin(edits.sparkSession, out, "mapping", run_id)
+    if run.is_finished:
+        return run.rows("registrar_mappings")
     created = materialize(mappings.create_mappings(edits, mapping_table), "mapping-creates")
-    updated = materialize(mappings.update_mappings(edits, mapping_table), "mapping-updates")
-    current = mappings.replay_edits(edits, mapping_table)
+    updated = mappings.update_mappings(edits, mapping_table)
+    run.write(mappings.replay_edits(edits, mapping_table), "registrar_mappings")
+    current = run.rows("registrar_mappings")
     unknown = updated.where(F.col("outcome") == "unknown").join(current.select("id"), "id", "left_anti")
-    write_run(created.where(F.col("outcome") == "conflict")
-              .unionByName(unknown, allowMissingColumns=True),
-              table(out, "mapping_rejections"), run_id)
-    known = current.select("id")
-    events = audit.union_events(audit.mapping_created_events(created, edits),
-                                audit.mapping_updated_events(edits, known))
-    _append_events(events, trail, out, run_id, "mapping")
-    write_run(current, table(out, "registrar_mappings"), run_id)
+    run.write(created.where(F.col("outcome") == "conflict").unionByName(unknown, allowMissingColumns=True),
+              "mapping_rejections")
+    _finish_with_events(run, audit.union_events(
+        audit.mapping_created_events(created, edits),
+        audit.mapping_updated_events(mappings.applied_updates(edits, mapping_table, created))), trail)
     return current
 
 
-def login_job(attempts: DataFrame, users: DataFrame, out: str, run_id: int,
+def login_job(attempts: DataFrame, users: DataFrame, out: str, run_id: int | str,
               trail: DataFrame | None = None) -> DataFrame:
     """Classify sign-ins, update last logins and append one event per attempt."""
-    classified = materialize(logins.classify_logins(attempts, users), "sign-ins")
-    _append_events(logins.login_events(classified).drop("attempt_id"), trail, out, run_id, "login")
-    updated = logins.users_with_last_login(users, classified)
-    write_run(updated, table(out, "app_users"), run_id)
-    return classified
+    run = begin(attempts.sparkSession, out, "login", run_id)
+    if not run.is_finished:
+        run.write(logins.classify_logins(attempts, users), "sign_ins")
+        run.write(logins.users_with_last_login(users, run.rows("sign_ins")), "app_users")
+        _finish_with_events(run, logins.login_events(run.rows("sign_ins")).drop("attempt_id"), trail)
+    return run.rows("sign_ins")
 
 
 def current_transactions(stored: DataFrame, out: str) -> DataFrame:
     """Stored transactions with appended rows and the latest state of each."""
     spark = stored.sparkSession
     rows = stored.select(*TXN_COLUMNS)
-    appended = runs_if_any(spark, table(out, "billing_txns"))
+    appended = finished_rows(spark, out, "billing_txns")
     if appended is not None:
         rows = rows.unionByName(appended.select(*TXN_COLUMNS))
-    states = runs_if_any(spark, table(out, "transaction_states"))
+    states = finished_rows(spark, out, "transaction_states")
     if states is not None:
         return posting.apply_states(rows, _latest_states(states))
     return rows
@@ -209,26 +220,29 @@ def _latest_states(states: DataFrame) -> DataFrame:
         "id", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
-def requeue_job(txns: DataFrame, requests: DataFrame, out: str, run_id: int,
+def requeue_job(txns: DataFrame, requests: DataFrame, out: str, run_id: int | str,
                 as_of: dt.datetime) -> DataFrame:
-    """Apply manual retry requests; writes new states and the refused or unknown ids.
+    """Apply manual retry requests; writes new states and the outcome of every request.
 
     No RETRY_TRIGGERED event is written for a manual requeue.
     """
-    outcomes = materialize(posting.requeue(txns, requests, as_of), "requeue")
-    write_run(outcomes.where(F.col("outcome") != "requeued"), table(out, "requeue_rejections"),
-              run_id)
-    states = outcomes.where(F.col("outcome") == "requeued").join(
-        txns.select("id", "ledger_ref", "posted_at"), "id")
-    write_run(states.select(*posting.STATE_COLUMNS), table(out, "transaction_states"), run_id, "requeue")
-    return outcomes
+    run = begin(txns.sparkSession, out, "requeue", run_id)
+    if not run.is_finished:
+        run.write(posting.requeue(txns, requests, as_of), "requeue_outcomes")
+        states = run.rows("requeue_outcomes").where(F.col("outcome") == "requeued").join(
+            txns.select("id", "ledger_ref", "posted_at"), "id")
+        run.write(states.select(*posting.STATE_COLUMNS), "transaction_states")
+        run.finish()
+    return run.rows("requeue_outcomes")
 
 
-def upgrade_job(txns: DataFrame, out: str, run_id: int) -> DataFrame:
+def upgrade_job(txns: DataFrame, out: str, run_id: int | str) -> DataFrame:
     """Write the transactions table with the later schema's defaults filled in."""
-    upgraded = upgrade_legacy(txns)
-    write_run(upgraded, table(out, "billing_txns_upgraded"), run_id)
-    return upgraded
+    run = begin(txns.sparkSession, out, "upgrade", run_id)
+    if not run.is_finished:
+        run.write(upgrade_legacy(txns), "billing_txns_upgraded")
+        run.finish()
+    return run.rows("billing_txns_upgraded")
 
 
 SCHEDULE_IDENTITY = ["transaction_id", "recognition_month", "registrar_id", "monthly_amount",
@@ -245,10 +259,10 @@ def current_schedules(stored: DataFrame, out: str) -> DataFrame:
     """
     spark = stored.sparkSession
     rows = stored.select(*SCHEDULE_COLUMNS)
-    appended = runs_if_any(spark, table(out, "revenue_schedules"))
+    appended = finished_rows(spark, out, "revenue_schedules")
     if appended is not None:
         rows = rows.unionByName(appended.select(*SCHEDULE_COLUMNS))
-    changed = runs_if_any(spark, table(out, "recognized_schedules"))
+    changed = finished_rows(spark, out, "recognized_schedules")
     if changed is None:
         return rows
     stamps = changed.groupBy(*SCHEDULE_IDENTITY).agg(F.min("recognized_at").alias("_stamp"))

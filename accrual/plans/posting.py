@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accrual.operators import posting
 from accrual.plans import jobs
-from accrual.schemas import MAX_ATTEMPTS
+from accrual.schemas import MAX_ATTEMPTS, MONEY, MONEY_SUM
 from accrual.session import fresh_folder
 from accrual.sources.sinks import read_runs, write_run
 from accrual.sources.tables import read_table
@@ -117,3 +117,53 @@ def write_ledger(spark: SparkSession, folder: str, location: str | None = None,
     assessed = assessed_pending(spark, folder)
     write_ledger_documents(assessed, location, run_id)
     return read_ledger_documents(spark, location, posting.ledger_documents(assessed).schema)
+
+
+def catch_up_job(requests: DataFrame, txns: DataFrame, mappings: DataFrame, ledger_errors: DataFrame,
+                 schedules: DataFrame, out: str, run_id: int | str, as_of: dt.datetime,
+                 trail: DataFrame | None = None) -> DataFrame:
+    """Everything that waited while the service was down, in order; returns a report by registrar.
+
+    Stores landed top-ups, gives failed transactions their retry and then every
+    pending one, new ones included, its attempt, adds the schedule months that
+    successes lack, and recognizes what is due. Each step is a run of its own job
+    under this ``run_id``: after a stop, running again goes on with the first
+    step that didn't finish.
+    """
+    new = jobs.ingest_job(requests, txns, out, run_id, trail=trail)
+    attempts = None
+    for attempt in (jobs.retry_job, jobs.post_job):  # retries first, so that no failure is tried again
+        states = attempt(jobs.current_transactions(txns, out), mappings, ledger_errors, out, run_id, as_of,
+                         trail=trail, schedules=jobs.current_schedules(schedules, out))
+        attempts = states if attempts is None else attempts.unionByName(states)
+    recognized = jobs.recognition_job(jobs.current_schedules(schedules, out), out, run_id, as_of, trail)
+    return catch_up_report(txns, new, attempts, recognized)
+
+
+def catch_up_report(txns: DataFrame, new: DataFrame, attempts: DataFrame, recognized: DataFrame) -> DataFrame:
+    """Per registrar: transactions stored, attempts by outcome, and revenue recognized."""
+    known = ["id", "registrar_id", "amount"]
+    tried = attempts.select("id", "sync_status").join(
+        txns.select(*known).unionByName(new.select(*known)), "id")
+    posted, one, none = F.col("sync_status") == "posted", F.lit(1), F.lit(None)
+    measures = {"received": none, "posted": none, "failed": none, "posted_amount": none,
+                "recognized_rows": none, "recognized_amount": none}
+
+    def part(rows: DataFrame, **values: F.Column) -> DataFrame:
+        return rows.select("registrar_id", *[
+            value.cast(MONEY if name.endswith("amount") else "long").alias(name)
+            for name, value in (measures | values).items()])
+
+    return part(new, received=one).unionByName(part(
+        tried, posted=F.when(posted, 1), failed=F.when(~posted, 1), posted_amount=F.when(posted, F.col("amount")))
+    ).unionByName(part(recognized, recognized_rows=one, recognized_amount=F.col("monthly_amount"))).groupBy(
+        "registrar_id").agg(*[F.coalesce(F.sum(name), F.lit(0)).cast(
+            MONEY_SUM if name.endswith("amount") else "long").alias(name) for name in measures])
+
+
+def catch_up_after_outage(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2026, 7, 1),
+                          out: str | None = None, run_id: int = 1) -> DataFrame:
+    """Work off everything that landed or fell due during downtime; reports it by registrar."""
+    return catch_up_job(read_table(spark, folder, "topup_requests"), *_inputs(spark, folder),
+                        read_table(spark, folder, "revenue_schedules"), out or fresh_folder(spark, "catch-up"),
+                        run_id, as_of, read_table(spark, folder, "audit_logs"))

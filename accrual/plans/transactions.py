@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from accrual.operators import feeds, reconciliation
+from accrual.plans import jobs
 from accrual.schemas import FEED_COLUMNS
+from accrual.session import fresh_folder
 from accrual.sources.tables import read_table
 
 
@@ -81,8 +83,10 @@ def transaction_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.transaction_conformance(_txns(spark, folder))
 
 
-def upgrade_legacy_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.upgrade_legacy(_txns(spark, folder))
+def upgrade_legacy_transactions(spark: SparkSession, folder: str, out: str | None = None,
+                                run_id: int = 1) -> DataFrame:
+    """Write the transactions table with the later schema's defaults; returns it as written."""
+    return jobs.upgrade_job(_txns(spark, folder), out or fresh_folder(spark, "upgrade"), run_id)
 
 
 def monthly_vat_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,7 @@ TABLES: dict[str, T.StructType] = {
     "ledger_documents": _struct(
         "document_id bigint, reference string, doc_date timestamp_ntz, total_incl decimal(18,2), "
         "total_tax decimal(18,2), total_excl decimal(18,2), created_at timestamp_ntz"),
+    "recognition_runs": _struct("run_id bigint, run_at timestamp_ntz, trigger string"),
     "retry_requests": _struct("id bigint, requested_by string, requested_at timestamp_ntz"),
     "access_log": _struct(
         "ts timestamp, client string, route string, method string, status_code int"),

@@ -13,6 +13,7 @@ from accrual.operators import feeds, limits, posting
 from accrual.plans import jobs
 from accrual.schemas import MAX_ATTEMPTS, TABLES
 from accrual.session import fresh_folder
+from accrual.sources.runs import finished_rows, stream_name
 from accrual.sources.sinks import latest_by_key, read_runs, write_run
 from accrual.sources.tables import read_table, stream_table
 
@@ -49,9 +50,10 @@ def start_intake_stream(spark: SparkSession, folder: str, out: str, checkpoint:
     requests = stream_table(spark, folder, "topup_requests", max_files_per_trigger)
     stored = read_table(spark, folder, "billing_txns")
     trail = read_table(spark, folder, "audit_logs")
+    stream = stream_name(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.ingest_job(batch, stored, out, batch_id, strict, trail)
+        jobs.ingest_job(batch, stored, out, f"{stream}-{batch_id}", strict, trail)
 
     writer = requests.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -63,8 +65,7 @@ def stream_ingest_topups(spark: SparkSession, folder: str, out: str | None = Non
     root = fresh_folder(spark, "stream-intake")
     out = out or os.path.join(root, "out")
     _run(start_intake_stream(spark, folder, out, os.path.join(root, "checkpoint")))
-    return read_runs(spark, jobs.table(out, "billing_txns"),
-                     schema=TABLES["billing_txns"]).select(
+    return finished_rows(spark, out, "billing_txns", TABLES["billing_txns"]).select(
         "id", "source_ref", "registrar_id", "amount", "vat_amount", "amount_excl_vat",
         "top_up_date", "registration_years", "sync_status", "created_at")
 
@@ -78,10 +79,11 @@ def start_posting_stream(spark: SparkSession, folder: str, out: str, checkpoint:
     mapping added meanwhile is used by the next batch.
     """
     txns = stream_table(spark, folder, "billing_txns", max_files_per_trigger)
+    stream = stream_name(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         jobs.post_job(batch, read_table(spark, folder, "registrar_mappings"),
-                      read_table(spark, folder, "ledger_errors"), out, batch_id, as_of,
+                      read_table(spark, folder, "ledger_errors"), out, f"{stream}-{batch_id}", as_of,
                       MAX_ATTEMPTS, read_table(spark, folder, "audit_logs"))
 
     writer = txns.where(F.col("sync_status") == "pending").writeStream.foreachBatch(each_batch) \
@@ -94,8 +96,81 @@ def stream_post_transactions(spark: SparkSession, folder: str, out: str | None =
     root = fresh_folder(spark, "stream-posting")
     out = out or os.path.join(root, "out")
     _run(start_posting_stream(spark, folder, out, os.path.join(root, "checkpoint")))
-    return read_runs(spark, jobs.table(out, "transaction_states"),
-                     schema=STATE_SCHEMA).select(*posting.STATE_COLUMNS)
+    return finished_rows(spark, out, "transaction_states", STATE_SCHEMA).select(*posting.STATE_COLUMNS)
+
+
+def start_ledger_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                        as_of: dt.datetime = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
+                        available_now: bool = True):
+    """Store landed top-ups and give each new one its first posting attempt at once.
+
+    A micro-batch runs two jobs, intake and then posting of the rows that intake
+    stored. Each is entered as finished on its own, so a stop between them
+    leaves the posting to do, and a replay repeats neither.
+    """
+    requests = stream_table(spark, folder, "topup_requests", max_files_per_trigger)
+    stored = read_table(spark, folder, "billing_txns")
+    trail = read_table(spark, folder, "audit_logs")
+    no_errors = spark.createDataFrame([], TABLES["ledger_errors"])
+    stream = stream_name(spark, checkpoint)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        run = f"{stream}-{batch_id}"
+        new = jobs.ingest_job(batch, stored, out, run, trail=trail)
+        jobs.post_job(new, read_table(spark, folder, "registrar_mappings"), no_errors, out, run, as_of, trail=trail)
+
+    writer = requests.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def ledger_stream_result(spark: SparkSession, out: str) -> DataFrame:
+    """Every transaction that the stream stored, as its first attempt left it."""
+    new = finished_rows(spark, out, "billing_txns", TABLES["billing_txns"])
+    states = finished_rows(spark, out, "transaction_states", STATE_SCHEMA)
+    months = finished_rows(spark, out, "revenue_schedules", TABLES["revenue_schedules"]).groupBy(
+        F.col("transaction_id").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("months"))
+    return new.select("id", "source_ref", "registrar_id", "amount").join(
+        states.select("id", "sync_status", "retry_count", "ledger_ref", "last_error"), "id").join(
+        months, "id", "left").select("*", F.coalesce("months", F.lit(0)).alias("schedule_months")).drop("months")
+
+
+def stream_topups_to_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the path from request to ledger over everything landed."""
+    root = fresh_folder(spark, "stream-ledger")
+    out = out or os.path.join(root, "out")
+    _run(start_ledger_stream(spark, folder, out, os.path.join(root, "checkpoint")))
+    return ledger_stream_result(spark, out)
+
+
+def start_recognition_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Recognize revenue whenever the scheduler fires, which it reports as rows of a table.
+
+    A micro-batch may hold many firings: each schedule row takes the time of the
+    first one on or after its month, so months missed while the scheduler was
+    down are caught up by the first firing afterwards.
+    """
+    firings = stream_table(spark, folder, "recognition_runs", max_files_per_trigger)
+    stored = read_table(spark, folder, "revenue_schedules")
+    trail = read_table(spark, folder, "audit_logs")
+    stream = stream_name(spark, checkpoint)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        jobs.recognition_runs_job(jobs.current_schedules(stored, out), batch, out, f"{stream}-{batch_id}", trail)
+
+    writer = firings.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def stream_recognize_revenue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the recognition stream over all firings; returns the schedule rows recognized."""
+    root = fresh_folder(spark, "stream-recognition")
+    out = out or os.path.join(root, "out")
+    _run(start_recognition_stream(spark, folder, out, os.path.join(root, "checkpoint")))
+    schema = TABLES["revenue_schedules"]
+    return finished_rows(spark, out, "recognized_schedules", schema).select(*schema.names)
 
 
 def _stream_window_counts(spark: SparkSession, folder: str, max_files_per_trigger=None) -> DataFrame:
