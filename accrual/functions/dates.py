@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # with optional fraction, optionally followed by Z or a +-HH:mm offset.
 ISO_INSTANT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    r"(T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?)?\z"
 )
 
 
