@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrual.llm.components import connected_components
+from accrual.llm.pieces import chunks
 from accrual.session import materialize
 
 WORDS = 5
@@ -75,7 +76,7 @@ def minima(members: np.ndarray) -> np.ndarray:
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, digest of the set and band keys of each text."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in chunks(whole)):
         sizes, digests, bands = [], [], []
         for words in word_hashes(batch.column("text")):
             members = shingles(words)
@@ -91,7 +92,7 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingle sets and minima of each text, as packed numbers."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in chunks(whole)):
         sets = [shingles(words) for words in word_hashes(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from accrual.llm.sharding import uniform
 from accrual.session import materialize
 
-# A vector is left out early if so many times k sample rows are nearer to the query.
-SURPASSED = 5
-
 
 @dataclass(frozen=True)
 class Search:
@@ -34,12 +31,14 @@ class Search:
     visits leaves until they hold ``visited`` times the sample, all trees
     together. The defaults find nine in ten neighbours even among vectors that
     point in random directions, where a query must see most of them; vectors
-    with real clusters need far smaller ``visited`` and ``leaf_rows``.
-    ``block`` vectors of a leaf meet its queries in one task.
+    with real clusters need a far smaller ``visited`` and more ``leaves``. A
+    tree has about so many leaves whatever the table's size, so the candidates
+    that a query gets back, k from every leaf, don't grow with the table.
+    ``block`` vectors of a leaf meet as many of its queries in one task.
     """
 
     trees: int = 4
-    leaf_rows: int = 640
+    leaves: int = 32
     sample_rows: int = 20_000
     visited: float = 1.1
     block: int = 20_000
@@ -106,12 +105,10 @@ def visit(forest: list[Tree], point: np.ndarray, enough: float) -> Iterator[tupl
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector has the usual length, only finite components, and is not zero."""
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+    """Rows whose vector has only finite components and is not zero."""
+    return vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.col("embedding").cast("array<double>").alias("v")).where(
         F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
-    width = rows.agg(F.mode(F.size("v"))).head()[0]
-    return rows.where(F.size("v") == F.lit(width))
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, how: Search = Search()) -> DataFrame:
@@ -119,12 +116,16 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, how: Search = S
 
     Both tables need ``vec_id`` and ``embedding``; a query's own id is no
     candidate. Returns query_id, rank (from 1), vec_id and score, ties by
-    smaller vec_id. Null, zero, non-finite and odd-length vectors take no part.
+    smaller vec_id. Null, zero and non-finite vectors take no part, nor do those
+    of another length than most of ``vectors``.
     Of vectors that are equal, the k + 1 with the smallest ids are enough to
     fill any result, so only those are indexed.
     """
     same = Window.partitionBy("v").orderBy("vec_id")
-    rows = materialize(usable(vectors).withColumn("_copy", F.row_number().over(same)).where(
+    width = usable(vectors).agg(F.mode(F.size("v"))).head()[0]
+    fits = F.size("v") == F.lit(width)
+    asking = usable(queries).where(fits)
+    rows = materialize(usable(vectors).where(fits).withColumn("_copy", F.row_number().over(same)).where(
         F.col("_copy") <= k + 1).drop("_copy"), "vectors")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = rows.agg(F.count(F.lit(1)), F.max(norm)).head()
@@ -137,7 +138,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, how: Search = S
 
     random = np.random.default_rng(how.seed)
     grown = lifted(np.stack(points)) if len(points) else np.zeros((0, 1))
-    forest = [grow(grown, how.leaf_rows, random) for _ in range(how.trees)]
+    forest = [grow(grown, max(2 * len(grown) // how.leaves, 1), random) for _ in range(how.trees)]
     enough = max(how.visited * len(grown), 50.0 * k)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,10 +153,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, how: Search = S
             for query, v in zip(batch["vec_id"], batch["v"]):
                 point = np.append(v, 0.0) if len(grown) else np.zeros(1)
                 visited = list(visit(forest, point, enough))
-                # What many of the sample surpass is in no result, even if the trees miss some of those.
-                known = np.sort(grown @ point)[::-1]
-                least = float(known[SURPASSED * k]) if len(known) > SURPASSED * k else float("-inf")
-                yield pd.DataFrame({"query_id": query, "q": [v] * len(visited), "least": least,
+                yield pd.DataFrame({"query_id": query, "q": [v] * len(visited),
                                     "tree": [t for t, _ in visited], "leaf": [n for _, n in visited]})
 
     def rank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -169,8 +167,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, how: Search = S
             near[query[:, None] == ids] = -np.inf
             # The k best of the block, and all that equal the last of them but for rounding.
             last = np.partition(near, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
-            row, col = np.nonzero((near >= np.maximum(last - 1e-9, part["least"].to_numpy())[:, None])
-                                  & (near > -np.inf))
+            row, col = np.nonzero((near >= last[:, None] - 1e-9) & (near > -np.inf))
             # Summed alike in every block, so that ties are ties.
             found.append((query[row], ids[col], (q[row] * inside[col]).sum(axis=1)))
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
@@ -178,12 +175,15 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, how: Search = S
     placed = materialize(rows.mapInPandas(index, "vec_id long, v array<double>, tree int, leaf int"), "leaves")
     blocks = materialize(placed.groupBy("tree", "leaf").agg(
         F.ceil(F.count(F.lit(1)) / how.block).cast("int").alias("blocks")), "leaf-blocks")
+    parts = F.lit(-(-asking.count() // how.block) or 1)  # the queries are dealt to groups as well
     held = placed.join(blocks, ["tree", "leaf"]).withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
-    asked = usable(queries).mapInPandas(
-        search, "query_id long, q array<double>, least double, tree int, leaf int").join(blocks, ["tree", "leaf"]).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    keys = ["tree", "leaf", "block"]
+        "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    asked = asking.mapInPandas(
+        search, "query_id long, q array<double>, tree int, leaf int").join(blocks, ["tree", "leaf"]).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").withColumn(
+        "part", F.pmod(F.xxhash64("query_id"), parts).cast("int"))
+    keys = ["tree", "leaf", "block", "part"]
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(
         rank, "query_id long, vec_id long, score double")
     first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -34,9 +34,9 @@ WORD = re.compile(" +[^ ]*|[^ ]+")
 # The same where no piece holds a line break, so that words end there too.
 WORD_OF_LINE = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
 # Bytes of text whose words are held at a time; words whose pieces are remembered, and their characters.
-CHUNK_BYTES = 4_000_000
-REMEMBERED_WORDS = 300_000
-REMEMBERED_CHARACTERS = 16_000_000
+CHUNK_BYTES = 1_000_000
+REMEMBERED_WORDS = 120_000
+REMEMBERED_CHARACTERS = 6_000_000
 
 
 @dataclass
