@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.functions.dates import wall_clock
+from accrual.functions.text import unicode_trim
 from accrual.schemas import (FEED_COLUMNS, MONEY_SUM, SYNC_STATUSES, TEXT_LIMITS, TRANSACTION_TYPES,
                              TXN_COLUMNS)
 
@@ -270,3 +271,22 @@ def monthly_vat_summary(txns: DataFrame) -> DataFrame:
                        "vat", "net",
                        F.when(F.col("net") != 0, rate).cast("decimal(10,2)")
                        .alias("effective_rate_pct"))
+
+
+def probable_double_topups(txns: DataFrame, hours: int = 24) -> DataFrame:
+    """Top-ups that repeat an earlier one under another reference within ``hours``.
+
+    Alike are those of one registrar, type, amount and domain, whose case and
+    padding don't count; each row names the nearest alike one before it, by
+    top-up date and id. One ordered pass per such group compares neighbours
+    only, so a busy registrar's top-ups are never paired up.
+    """
+    domain = F.lower(unicode_trim("domain_name"))
+    rows = txns.select("id", "source_ref", "registrar_id", "domain_name", "amount", "top_up_date", "transaction_type",
+                       domain.alias("_domain")).where("_domain != ''")
+    alike = Window.partitionBy("registrar_id", "amount", "transaction_type", "_domain").orderBy("top_up_date", "id")
+    last = F.lag(F.struct("id", "source_ref", "top_up_date")).over(alike)
+    return rows.withColumn("_last", last).where(
+        F.col("top_up_date") - F.col("_last.top_up_date") <= F.make_dt_interval(hours=F.lit(hours))).select(
+        "id", "source_ref", "registrar_id", "domain_name", "amount", "top_up_date",
+        F.col("_last.id").alias("earlier_id"), F.col("_last.source_ref").alias("earlier_ref"))

@@ -103,3 +103,8 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def audit_trail_check(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose audit trail misses events or tells of a double posting."""
     return reconciliation.audit_trail_check(_txns(spark, folder), read_table(spark, folder, "audit_logs"))
+
+
+def probable_double_topups(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """Top-ups probably charged twice, which no check of references can catch."""
+    return feeds.probable_double_topups(_txns(spark, folder), hours)
