@@ -87,10 +87,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("strong", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
 
+    def parts(credential: Column) -> Column:
+        return in_words(F.array_compact(F.array(*[credential[part] for part in ("secret", "identifier", "endpoint")])))
+
     return find_secrets(read(spark, folder, "documents")).select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(in_words(F.col("strong")), 256).alias("base_sha256"),
-        in_words(F.concat("strong", "linked")).alias("spans"))
+        in_words(F.concat("strong", "linked")).alias("spans"),
+        F.transform("credentials", parts).alias("credentials"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,32 @@ from accrual.session import materialize
 
 # What the type of a JSON value starts with, for each type a tool may ask for.
 JSON_TYPES = {
-    "string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DECIMAL|DOUBLE|FLOAT)",
+    "string": "STRING", "integer": r"(BIGINT|DECIMAL\(\d+,0\))", "number": "(BIGINT|DECIMAL|DOUBLE|FLOAT)",
     "boolean": "BOOLEAN", "object": "OBJECT", "array": "ARRAY",
 }
 KEY = ["conv_id", "call_id"]
-# Per tool, its parameters: type, and whether it must be given.
-Tools = Mapping[str, Mapping[str, tuple[str, bool]]]
+# Parameters by name: type (for an object also its own parameters), whether it must be given, and
+# optionally the texts or numbers it may be.
+Parameters = Mapping[str, tuple]
+Tools = Mapping[str, Parameters]
+# A text, a number, or what stands between them in JSON.
+TOKENS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|.'
+
+
+def plain_numbers(json: Column) -> Column:
+    """The JSON text with equal numbers written alike: 1e2, 100.0 and 100 become 100.
+
+    Numbers with more than 20 digits before or 18 after the point stay as they are.
+    """
+    def plain(token: Column) -> Column:
+        exact = token.try_cast("decimal(38,18)")
+        short = F.when(exact == 0, "0").otherwise(F.regexp_replace(F.regexp_replace(
+            exact.cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", ""))
+        same = exact.cast("double") == token.try_cast("double")
+        return F.when(token.rlike("^-?[0-9]") & ~token.rlike(r"\.[0-9]{19}") & same, short).otherwise(token)
+
+    return F.when(json.rlike(r"[0-9][.eE]"), F.array_join(F.transform(
+        F.regexp_extract_all(json, F.lit("(?s)" + TOKENS), F.lit(0)), plain), "")).otherwise(json)
 
 
 def call_order(calls: DataFrame) -> DataFrame:
@@ -42,20 +62,35 @@ def call_order(calls: DataFrame) -> DataFrame:
     return placed
 
 
-def argument_problems(name: Column, arguments: Column, tools: Tools) -> Column:
-    """What is wrong with a call's arguments (a variant), as an array of texts."""
+def object_problems(given: Column, parameters: Parameters, path: str = "$", prefix: str = "") -> list[Column]:
+    """What is wrong with the members of an object inside a variant: a text or null for each rule."""
+    known = F.array(*map(F.lit, parameters)).cast("array<string>")
+    unknown = F.array_except(F.json_object_keys(F.try_variant_get(given, path, "string")), known)
+    found = [F.when(F.size(unknown) > 0, F.concat(F.lit(f"unknown: {prefix}"), F.array_join(
+        F.array_sort(unknown), f", {prefix}")))]
+    for name, (kind, required, *allowed) in parameters.items():
+        member, label = path + "['" + name.replace("'", "\\'") + "']", prefix + name
+        members = kind if isinstance(kind, Mapping) else None
+        kind = "object" if members is not None else kind
+        form = F.schema_of_variant(F.try_variant_get(given, member, "variant"))
+        right = form.rlike(f"^{JSON_TYPES[kind]}")
+        if required:
+            found.append(F.when(form.isNull(), f"{label} is missing"))
+        found.append(F.when(~right, f"{label} is no {kind}"))
+        if allowed:
+            value = F.try_variant_get(given, member, "string")
+            found.append(F.when(right & ~value.isin(*map(str, allowed[0])), f"{label} is none of its values"))
+        if members is not None:
+            found += [F.when(right, problem) for problem in object_problems(given, members, member, f"{label}.")]
+    return found
 
-    def problem(parameter: str, kind: str, required: bool) -> Column:
-        path = "$['" + parameter.replace("'", "\\'") + "']"
-        found = F.schema_of_variant(F.try_variant_get(arguments, path, "variant"))
-        missing = F.when(found.isNull(), f"{parameter} is missing") if required else F.lit(None)
-        return F.coalesce(missing, F.when(~found.rlike(f"^{JSON_TYPES[kind]}"), f"{parameter} is no {kind}"))
 
+def argument_problems(name: Column, arguments: Column, tools: Tools) -> Column:
+    """What is wrong with a call's arguments (a variant), as an array of texts."""
     found = F.when(arguments.isNull() | ~F.schema_of_variant(arguments).startswith("OBJECT"),
                    F.array(F.lit("arguments are no object")))
     for tool, parameters in tools.items():
-        found = found.when(name == tool, F.array_compact(F.array(
-            *[problem(p, *rule) for p, rule in parameters.items()]).cast("array<string>")))
+        found = found.when(name == tool, F.array_compact(F.array(*object_problems(arguments, parameters))))
     return found.otherwise(F.array(F.lit("unknown tool")))
 
 
@@ -79,7 +114,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Tools) -> DataF
     answers = results.where(with_id).withColumn("nth", F.row_number().over(
         Window.partitionBy(*KEY).orderBy("content")))
     steps = call_order(calls.where("call_id is not null and conv_id is not null"))
-    asked = calls.select(*KEY, "turn", "name", F.try_parse_json("arguments").alias("arguments"), "needs").join(
+    asked = calls.select(*KEY, "turn", "name", F.try_parse_json(plain_numbers(F.col("arguments"))).alias("arguments"), "needs").join(
         steps, KEY, "left").withColumn("called", F.lit(True)).withColumn("nth", F.lit(1))
     linked = asked.join(answers.hint("shuffle_hash"), [*KEY, "nth"], "full").unionByName(
         results.where(~with_id), allowMissingColumns=True)

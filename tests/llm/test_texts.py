@@ -16,7 +16,7 @@ from accrual.llm.mixing import mix_sources
 from accrual.llm.near_dedup import near_duplicates
 from accrual.llm.neighbours import nearest
 from accrual.llm.pieces import Vocabulary, decode_texts, encode_texts
-from accrual.llm.secrets import KINDS, find_secrets
+from accrual.llm.secrets import KINDS, SCOPE, find_parts, find_secrets
 from accrual.llm.sharding import assign_shards
 from accrual.llm.tool_calls import link_tool_calls
 
@@ -115,6 +115,36 @@ def test_weak_parts_count_only_next_to_their_complement(spark):
     assert [len(found[k].strong) for k in range(6)] == [1, 0, 1, 0, 1, 0]
 
 
+def test_credentials_name_the_nearest_parts(spark):
+    # Invented for the test; no real credentials.
+    key, pem = "aB3" + "x" * 50 + "Z", "-----BEGIN PRIVATE KEY-----\n" + "Ab1+" * 20 + "\n-----END PRIVATE KEY-----"
+    texts = [f"user=bob AKIA{'Q' * 16} {key} https://store.example/a", f"login: eve\n{pem}", pem,
+             "see https://store.example/b at " + "0a" * 20, f"https://store.example/{key}", ""]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r for r in find_secrets(docs.union(docs)).collect()}
+    named = [[[part and texts[k][part["start"]:part["end"]] for part in c] for c in found[k].credentials] for k in range(6)]
+    assert named == [[[key, f"AKIA{'Q' * 16}", "https://store.example/a"]], [[pem, "login: eve", None]], [], [], [], []]
+    assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_credentials_equal_a_search_of_all_pairs(spark):
+    # Invented for the test; no real credentials.
+    draw = random.Random(4)
+    kinds = ["user=bob", "password=abcdefghijkl", "https://store.example/a", "aB3" + "x" * 37, "AKIA" + "Q" * 16]
+    texts = [" ".join(draw.choice(kinds) + " word" * draw.randint(0, 90) for _ in range(30)) for _ in range(5)]
+    for row in find_secrets(documents(spark, texts)).collect():
+        parts = [(start, rank, end, secret) for start, rank, end, secret in find_parts(texts[row.doc_id])]
+        expected = []
+        for secret in sorted(p for p in parts if p[3]):
+            near = [(max(secret[0], p[0]) - min(secret[2], p[2]), p) for p in parts if p[3] is False]
+            near = [n for n in near if 0 <= n[0] <= SCOPE]
+            address = [n for n in near if KINDS[n[1][1]] == "endpoint"]
+            if near:
+                expected.append((secret, *[min(some)[1] if some else None for some in (
+                    [n for n in near if n not in address], address)]))
+        assert [tuple(part and tuple(part) for part in c) for c in row.credentials] == expected
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="needs a vocabulary file")
 def test_pieces_decode_to_the_text_and_equal_the_library(spark):
     import sentencepiece
@@ -185,3 +215,22 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["b"].problems == [] and found["a"].problems == ["x is no integer"]
     assert found["b"].call_json == '{"arguments":{"x":1,"y":2.5},"id":"b","name":"add"}'
     assert found["z"].problems == ["no call"] and "unknown tool" in found["d"].problems
+
+
+def test_arguments_are_canonical_and_checked_in_depth(spark):
+    # Invented calls.
+    tools = {"send": {"n": ("integer", True), "unit": ("string", False, ["kg", "t"]),
+                      "to": ({"zip": ("string", True), "floor": ("integer", False)}, False)}}
+    given = ['{"n": 1e2, "unit": "kg"}', '{"n": 100.0, "unit": "kg"}', '{"n": 12345678901234567890123}', '{"n": 2.5, "unit": "lb"}',
+             '{"n": 0, "to": {"floor": "1.0", "x": 1}, "when": "now", "a": 1}', '{"n": -0.50e1, "to": 3}', "", None]
+    calls = spark.createDataFrame([(1, 1, str(k), "send", text, []) for k, text in enumerate(given)],
+                                  "conv_id long, turn int, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, str(k), "x") for k in range(8)], "conv_id long, call_id string, content string")
+    found = {int(r.call_id): r for r in link_tool_calls(calls, results, tools).collect()}
+    assert [found[k].problems for k in range(8)] == [
+        [], [], [], ["n is no integer", "unit is none of its values"],
+        ["unknown: a, when", "unknown: to.x", "to.zip is missing", "to.floor is no integer"], ["to is no object"],
+        ["arguments are no object"], ["arguments are no object"]]
+    assert found[0].call_json == found[1].call_json.replace('"id":"1"', '"id":"0"')
+    assert '"n":100,' in found[0].call_json and '"n":-5,' in found[5].call_json
+    assert link_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
