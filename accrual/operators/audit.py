@@ -14,6 +14,11 @@ from accrual.schemas import AUDIT_COLUMNS
 
 WEBHOOK_ACTOR = "registry-webhook"
 SYSTEM_ACTOR = "system"
+# The state that each event puts a transaction into, and the changes that may happen.
+STATES = {"TRANSACTION_RECEIVED": "pending", "RETRY_TRIGGERED": "processing",
+          "LEDGER_POST_FAILED": "failed", "LEDGER_POST_SUCCESS": "posted"}
+ALLOWED_CHANGES = ["new>pending", "pending>posted", "pending>failed", "processing>posted", "processing>failed",
+                   "failed>processing", "failed>posted", "failed>failed"]
 EVENT_COLUMNS = [c for c in AUDIT_COLUMNS if c != "id"]
 
 
@@ -162,3 +167,27 @@ def union_events(*parts: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part.select(*EVENT_COLUMNS))
     return out
+
+
+def posting_timeline(trail: DataFrame) -> DataFrame:
+    """Each transaction's life: time per state, the last one, and changes that should not happen.
+
+    A state lasts from its event to the next one; the last state has no end and
+    counts for nothing. Failed may follow failed, as a manual retry leaves no event.
+    """
+    events = trail.where((F.col("entity_type") == "transaction") & F.col("entity_id").isNotNull()
+                         & F.col("event_type").isin(*STATES))
+    state = F.element_at(F.create_map(*[F.lit(v) for pair in STATES.items() for v in pair]), F.col("event_type"))
+    life = Window.partitionBy("entity_id").orderBy("created_at", "id")
+    at = F.unix_micros(F.col("created_at").cast("timestamp"))
+    steps = events.select("entity_id", "created_at", "id", state.alias("state"), at.alias("at")).select(
+        "*", (F.lead("at").over(life) - F.col("at")).alias("lasted"), F.row_number().over(life).alias("nth"),
+        F.concat_ws(">", F.lag("state", 1, "new").over(life), "state").alias("change"))
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("state") == name, F.col("lasted"))), F.lit(0)).alias(f"{name}_us")
+
+    illegal = F.collect_list(F.when(~F.col("change").isin(ALLOWED_CHANGES), F.struct("nth", "change")))
+    return steps.groupBy("entity_id").agg(
+        F.max_by("state", "nth").alias("last_state"), total("pending"), total("processing"), total("failed"),
+        F.transform(F.array_sort(illegal), lambda step: step["change"]).alias("illegal_changes"))

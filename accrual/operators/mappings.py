@@ -164,3 +164,51 @@ def one_per_registrar(mappings: DataFrame, active_only: bool = False) -> DataFra
     return rows.groupBy("registrar_id").agg(
         F.min_by(F.struct(*[c for c in MAPPING_COLUMNS if c != "registrar_id"]), F.col("id"))
         .alias("_m")).select("registrar_id", "_m.*")
+
+
+def account_intervals(edits: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Which account each registrar belonged to, from ``since`` up to before ``until``.
+
+    A null ``since`` reaches back to the beginning, a null ``until`` lasts on,
+    and an inactive mapping has a null account. At any moment the edits
+    submitted by then count, in seq order, as ``replay_edits`` applies them. So
+    a late edit with a smaller seq changes nothing that a later one has set,
+    but a late create with a smaller seq takes the place of the one before it.
+    """
+    stored = one_per_registrar(mappings).select(
+        "registrar_id", "id", F.lit(-1).cast("bigint").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("since"),
+        F.lit(None).cast("timestamp_ntz").alias("ends"), F.when(F.col("is_active"), F.col("account_id")).alias("account_id"))
+    arrival = Window.partitionBy("registrar_id").orderBy("submitted_at", "seq")
+    earlier = F.min("seq").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    created = edits.where(F.col("id").isNull() & F.col("registrar_id").isNotNull()).join(
+        mappings.select("registrar_id"), "registrar_id", "left_anti").withColumn("earlier", earlier).where(
+        F.col("earlier").isNull() | (F.col("seq") < F.col("earlier"))).select(
+        "registrar_id", F.col("seq").alias("id"), "seq", F.col("submitted_at").alias("since"),
+        F.lead("submitted_at").over(arrival).alias("ends"), "account_id")
+    born = stored.unionByName(created)
+    updates = edits.where(F.col("id").isNotNull()).select(
+        "id", F.col("seq").alias("edit"), "submitted_at", F.when(F.col("is_active"), F.col("account_id")).alias("account"))
+    updated = born.join(updates, "id").where(F.col("edit") > F.col("seq")).select(
+        "registrar_id", "id", F.col("edit").alias("seq"), F.greatest("since", "submitted_at").alias("since"), "ends",
+        F.col("account").alias("account_id")).where(F.col("ends").isNull() | (F.col("since") < F.col("ends")))
+    states = Window.partitionBy("registrar_id", "id").orderBy(F.col("since").asc_nulls_first(), "seq")
+    newest = F.max("seq").over(states.rowsBetween(Window.unboundedPreceding, 0))
+    return born.unionByName(updated).withColumn("newest", newest).where("seq = newest").select(
+        "registrar_id", "account_id", "since",
+        F.coalesce(F.lead("since").over(states), F.col("ends")).alias("until"))
+
+
+def accounts_as_of(topups: DataFrame, edits: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The account of each top-up's registrar when it arrived, and after all edits.
+
+    An interval join: a registrar has few intervals, they don't overlap, and
+    Spark broadcasts them or splits a busy registrar's top-ups by measured size.
+    """
+    intervals = account_intervals(edits, mappings)
+    then = intervals.withColumnRenamed("account_id", "account_then").where("account_then is not null").alias("i")
+    now = intervals.where("until is null").select("registrar_id", F.col("account_id").alias("account_now"))
+    received = F.col("t.received_at")
+    return topups.alias("t").join(then, (F.col("t.registrar_id") == F.col("i.registrar_id"))
+        & (F.col("since").isNull() | (received >= F.col("since"))) & (F.col("until").isNull() | (received < F.col("until"))),
+        "left").select("t.*", "account_then").join(now, "registrar_id", "left").select(
+        "source_ref", "registrar_id", "amount", "received_at", "account_then", "account_now")

@@ -88,6 +88,23 @@ def failed_login_summary(spark: SparkSession, folder: str) -> DataFrame:
     return logins.failed_login_summary(_classified(spark, folder))
 
 
+def guessing_bursts(spark: SparkSession, folder: str, gap_minutes: int = 15) -> DataFrame:
+    """Series of failed sign-ins from one address, to spot guessed passwords."""
+    return logins.guessing_bursts(_classified(spark, folder), gap_minutes)
+
+
+def posting_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each transaction waited, was retried and failed, from the audit trail."""
+    return audit.posting_timeline(read_table(spark, folder, "audit_logs"))
+
+
+def topup_accounts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger account of each new top-up on arrival and now, to move misplaced amounts."""
+    topups = intake_ops.dedup(checked(spark, folder), read_table(spark, folder, "billing_txns"))
+    return mappings.accounts_as_of(topups, read_table(spark, folder, "mapping_edits"),
+                                   read_table(spark, folder, "registrar_mappings"))
+
+
 def rate_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return limits.rate_limit_breaches(read_table(spark, folder, "access_log"))
 
