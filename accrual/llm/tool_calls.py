@@ -62,10 +62,11 @@ def call_order(calls: DataFrame) -> DataFrame:
     return placed
 
 
-def object_problems(given: Column, parameters: Parameters, path: str = "$", prefix: str = "") -> list[Column]:
+def object_problems(given: Column, keys: Column, parameters: Parameters, path: str = "$",
+                    prefix: str = "") -> list[Column]:
     """What is wrong with the members of an object inside a variant: a text or null for each rule."""
     known = F.array(*map(F.lit, parameters)).cast("array<string>")
-    unknown = F.array_except(F.json_object_keys(F.try_variant_get(given, path, "string")), known)
+    unknown = F.array_except(keys, known)
     found = [F.when(F.size(unknown) > 0, F.concat(F.lit(f"unknown: {prefix}"), F.array_join(
         F.array_sort(unknown), f", {prefix}")))]
     for name, (kind, required, *allowed) in parameters.items():
@@ -81,16 +82,17 @@ def object_problems(given: Column, parameters: Parameters, path: str = "$", pref
             value = F.try_variant_get(given, member, "string")
             found.append(F.when(right & ~value.isin(*map(str, allowed[0])), f"{label} is none of its values"))
         if members is not None:
-            found += [F.when(right, problem) for problem in object_problems(given, members, member, f"{label}.")]
+            inner = F.json_object_keys(F.try_variant_get(given, member, "string"))
+            found += [F.when(right, problem) for problem in object_problems(given, inner, members, member, f"{label}.")]
     return found
 
 
-def argument_problems(name: Column, arguments: Column, tools: Tools) -> Column:
-    """What is wrong with a call's arguments (a variant), as an array of texts."""
+def argument_problems(name: Column, arguments: Column, keys: Column, tools: Tools) -> Column:
+    """What is wrong with a call's arguments (a variant with these keys), as an array of texts."""
     found = F.when(arguments.isNull() | ~F.schema_of_variant(arguments).startswith("OBJECT"),
                    F.array(F.lit("arguments are no object")))
     for tool, parameters in tools.items():
-        found = found.when(name == tool, F.array_compact(F.array(*object_problems(arguments, parameters))))
+        found = found.when(name == tool, F.array_compact(F.array(*object_problems(arguments, keys, parameters))))
     return found.otherwise(F.array(F.lit("unknown tool")))
 
 
@@ -114,13 +116,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Tools) -> DataF
     answers = results.where(with_id).withColumn("nth", F.row_number().over(
         Window.partitionBy(*KEY).orderBy("content")))
     steps = call_order(calls.where("call_id is not null and conv_id is not null"))
-    asked = calls.select(*KEY, "turn", "name", F.try_parse_json(plain_numbers(F.col("arguments"))).alias("arguments"), "needs").join(
+    asked = calls.select(*KEY, "turn", "name", F.json_object_keys("arguments").alias("keys"),
+                         F.try_parse_json(plain_numbers(F.col("arguments"))).alias("arguments")).join(
         steps, KEY, "left").withColumn("called", F.lit(True)).withColumn("nth", F.lit(1))
     linked = asked.join(answers.hint("shuffle_hash"), [*KEY, "nth"], "full").unionByName(
         results.where(~with_id), allowMissingColumns=True)
     called, answered = F.col("called").isNotNull(), F.col("answered").isNotNull()
     problems = F.when(called, F.concat(
-        argument_problems(F.col("name"), F.col("arguments"), tools),
+        argument_problems(F.col("name"), F.col("arguments"), F.col("keys"), tools),
         F.when(answered, F.array().cast("array<string>")).otherwise(F.array(F.lit("no result"))),
         F.when(F.col("step").isNull(), F.array(F.lit("no order"))).otherwise(F.array().cast("array<string>")),
     )).when(F.col("nth") > 1, F.array(F.lit("repeated result"))).otherwise(F.array(F.lit("no call")))
