@@ -17,6 +17,14 @@ from accrual.session import materialize
 
 # Shorter chunks stay: closing brackets, list marks and table rules repeat without being a passage.
 LEAST_WORDS = 10
+# Up to so many places in texts, of 16 bytes each, are sent to every executor; more are joined by shuffle.
+BROADCAST_PLACES = 4_000_000
+
+
+def by_size(stored: DataFrame, places: str) -> DataFrame:
+    """The stored table, marked for broadcast if its arrays ``places`` hold few entries together."""
+    entries = stored.agg(F.sum(F.size(places) + 1)).first()[0] or 0
+    return F.broadcast(stored) if entries <= BROADCAST_PLACES else stored
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,7 +76,7 @@ def repeated_pairs(docs: DataFrame) -> DataFrame:
     places = windows.join(repeated.select(F.col("hash").alias("two")), "two").join(
         repeated.withColumnRenamed("hash", "three"), "three", "left").groupBy("doc_id").agg(F.collect_set(F.struct(
             "k", F.coalesce(F.struct("doc_id", "k") > F.col("first"), F.lit(False)).alias("joined"))).alias("places"))
-    return docs.select("doc_id", "text").join(materialize(places, "places"), "doc_id").select(
+    return docs.select("doc_id", "text").join(by_size(materialize(places, "places"), "places"), "doc_id").select(
         "doc_id", F.explode(line_pairs(F.col("text"), F.col("places"))).alias("pair")).select("doc_id", "pair.*")
 
 
@@ -113,6 +121,6 @@ def remove_repeated_chunks(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     """
     kept = [c for c in docs.columns if c != "removed_chunks"]
     found = materialize(repeated_chunks(docs, least_words), "repeated-chunks")
-    return docs.select(*kept).join(found, "doc_id", "left").withColumn(
+    return docs.select(*kept).join(by_size(found, "_chunks"), "doc_id", "left").withColumn(
         "text", F.when(F.col("_chunks").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_chunks")))
     ).withColumn("removed_chunks", F.coalesce(F.size("_chunks"), F.lit(0))).select(*kept, "removed_chunks")
